@@ -48,7 +48,8 @@ def parse_point(text: Column) -> tuple[Column, Column, Column]:
     lon = F.regexp_extract(text, POINT_PATTERN, 1)
     lat = F.regexp_extract(text, POINT_PATTERN, 2)
     lon_d, lat_d = lon.try_cast("double"), lat.try_cast("double")
-    ok = (text.rlike(POINT_PATTERN) & lon_d.between(-180.0, 180.0) & lat_d.between(-90.0, 90.0))
+    ok = F.when(text.isNotNull(),
+                text.rlike(POINT_PATTERN) & lon_d.between(-180.0, 180.0) & lat_d.between(-90.0, 90.0))
     return F.when(ok, lon_d), F.when(ok, lat_d), ok
 
 
@@ -56,7 +57,7 @@ def parse_time(text: Column, pattern: str = TIME_PATTERN) -> tuple[Column, Colum
     """(timestamp_ntz, ok) of an ISO-style time text; impossible calendar
     times (February 30th, hour 24) fail."""
     ts = F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz")
-    ok = text.rlike(pattern) & ts.isNotNull()
+    ok = F.when(text.isNotNull(), text.rlike(pattern) & ts.isNotNull())
     return F.when(ok, ts), ok
 
 
