@@ -7,9 +7,9 @@ Points are (longitude, latitude) in degrees.  Three tools:
   1 km, so "within r metres" becomes "chord squared at most c(r) squared",
   with c(r) the chord of an arc of length r.  No trigonometry per pair, no
   special case at the poles or across the antimeridian.
-- The geodesic distance itself (``with_geodesic_distance``), by Vincenty's
-  inverse formula (Survey Review 23(176), 1975) with a fixed number of
-  iterations, each in its own projection so the expression stays small.
+- The geodesic distance itself (``geodesic_distance``), by Vincenty's
+  inverse formula (Survey Review 23(176), 1975), iterated to convergence
+  in NumPy over Arrow batches.
 - The bounding-box test with great-circle edges (``in_geodesic_box``) and
   the planar one (``in_planar_box``).
 """
@@ -18,8 +18,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS84 ellipsoid: semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
@@ -63,63 +66,59 @@ def within_chord(a: tuple, b: tuple, radius_m: float) -> Column:
     return chord_squared(a, b) <= F.lit(limit * limit)
 
 
-def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str,
-                           iterations: int = 8) -> DataFrame:
-    """Add column ``out``: metres between two points along the ellipsoid.
-
-    Null when either point has a null coordinate.  Each Vincenty iteration is
-    a separate projection; converged rows keep their value.  Vincenty does
-    not converge for nearly antipodal points, which trips never are.
-    """
+def _vincenty(lon1, lat1, lon2, lat2, tolerance: float = 1e-12, max_iter: int = 200):
+    """Vincenty's inverse formula over NumPy arrays; iterates until every
+    pair has converged.  Returns metres (NaN where an input is NaN)."""
     a, b, f = WGS84_A, WGS84_B, WGS84_F
-    tmp = f"__{out}_"
-    names = {k: tmp + k for k in ("su1", "cu1", "su2", "cu2", "L", "lam")}
-    one = F.lit(1.0)
-
-    u1 = F.atan(F.lit(1 - f) * F.tan(F.radians(_col(lat1))))
-    u2 = F.atan(F.lit(1 - f) * F.tan(F.radians(_col(lat2))))
-    diff = F.pmod(_col(lon2) - _col(lon1) + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)
-    df = df.select("*",
-                   F.sin(u1).alias(names["su1"]), F.cos(u1).alias(names["cu1"]),
-                   F.sin(u2).alias(names["su2"]), F.cos(u2).alias(names["cu2"]),
-                   F.radians(diff).alias(names["L"]))
-    df = df.withColumn(names["lam"], F.col(names["L"]))
-    su1, cu1, su2, cu2 = (F.col(names[k]) for k in ("su1", "cu1", "su2", "cu2"))
-    big_l = F.col(names["L"])
-
-    def terms(lam: Column):
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        t1 = cu2 * sin_lam
-        t2 = cu1 * su2 - su1 * cu2 * cos_lam
-        sin_sigma = F.sqrt(t1 * t1 + t2 * t2)
-        cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_lam / sin_sigma)
-        cos2_alpha = one - sin_alpha * sin_alpha
-        cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(
-            cos_sigma - F.lit(2.0) * su1 * su2 / cos2_alpha)
-        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
-
-    lam = F.col(names["lam"])
-    for _ in range(iterations):
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(lam)
-        c = F.lit(f / 16) * cos2_alpha * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * cos2_alpha))
-        nxt = big_l + (one - c) * F.lit(f) * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm)))
-        df = df.withColumn(names["lam"], nxt)
-        lam = F.col(names["lam"])
-
-    sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(lam)
-    u_sq = cos2_alpha * F.lit((a * a - b * b) / (b * b))
-    big_a = one + u_sq / F.lit(16384.0) * (F.lit(4096.0) + u_sq * (F.lit(-768.0) + u_sq * (F.lit(320.0) - F.lit(175.0) * u_sq)))
-    big_b = u_sq / F.lit(1024.0) * (F.lit(256.0) + u_sq * (F.lit(-128.0) + u_sq * (F.lit(74.0) - F.lit(47.0) * u_sq)))
-    delta = big_b * sin_sigma * (cos_2sm + big_b / F.lit(4.0) * (
-        cos_sigma * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm)
-        - big_b / F.lit(6.0) * cos_2sm * (F.lit(-3.0) + F.lit(4.0) * sin_sigma * sin_sigma)
-        * (F.lit(-3.0) + F.lit(4.0) * cos_2sm * cos_2sm)))
-    dist = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(F.lit(b) * big_a * (sigma - delta))
-    df = df.withColumn(out, dist)
-    return df.drop(*names.values())
+    big_l = np.radians(np.mod(lon2 - lon1 + 540.0, 360.0) - 180.0)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iter):
+            sl, cl = np.sin(lam), np.cos(lam)
+            sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cos_s = su1 * su2 + cu1 * cu2 * cl
+            sigma = np.arctan2(sin_s, cos_s)
+            sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / np.where(sin_s == 0, 1.0, sin_s))
+            cos2_a = 1.0 - sin_a * sin_a
+            cos_2sm = np.where(cos2_a == 0, 0.0, cos_s - 2.0 * su1 * su2 / np.where(cos2_a == 0, 1.0, cos2_a))
+            c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+            prev = lam
+            lam = big_l + (1 - c) * f * sin_a * (sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm ** 2)))
+            if not np.any(np.abs(lam - prev) > tolerance):
+                break
+        u_sq = cos2_a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        delta = big_b * sin_s * (cos_2sm + big_b / 4 * (cos_s * (-1 + 2 * cos_2sm ** 2)
+                                 - big_b / 6 * cos_2sm * (-3 + 4 * sin_s ** 2) * (-3 + 4 * cos_2sm ** 2)))
+        return np.where(sin_s == 0, 0.0, b * big_a * (sigma - delta))
+
+
+@F.pandas_udf(DoubleType())
+def _geodesic_udf(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series, lat2: pd.Series) -> pd.Series:
+    return pd.Series(_vincenty(lon1.to_numpy(float), lat1.to_numpy(float),
+                               lon2.to_numpy(float), lat2.to_numpy(float)))
+
+
+def geodesic_distance(lon1, lat1, lon2, lat2) -> Column:
+    """Metres between two points along the WGS84 ellipsoid (Vincenty's
+    inverse formula, iterated to convergence); null if a coordinate is null.
+
+    The iteration runs in NumPy over Arrow batches: written as column
+    expressions it needs one projection per term and iteration, and the
+    plan analysis of that chain costs seconds per query.
+    """
+    cols = [_col(c) for c in (lon1, lat1, lon2, lat2)]
+    complete = cols[0].isNotNull() & cols[1].isNotNull() & cols[2].isNotNull() & cols[3].isNotNull()
+    return F.when(complete, _geodesic_udf(*cols))
+
+
+def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str) -> DataFrame:
+    """``df`` plus column ``out``: the geodesic distance in metres."""
+    return df.withColumn(out, geodesic_distance(lon1, lat1, lon2, lat2))
 
 
 def box_bounds_ok(min_lon, min_lat, max_lon, max_lat) -> Column:

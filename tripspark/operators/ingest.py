@@ -18,9 +18,8 @@ validation failure rejects the whole delivery, and a coercion failure loses
 its 500-record block and every later block, as a loader committing 500 rows
 at a time would.  ``reject_row`` keeps every record that passes on its own.
 
-All of this is decided inside each delivery's row with higher-order array
-functions, so no shuffle is needed to find a delivery's verdict; the
-records are exploded only afterwards.
+Records are exploded and checked with generated code; a delivery's verdict
+is a small per-delivery aggregate joined back to its records.
 """
 
 from __future__ import annotations
@@ -61,103 +60,98 @@ def parse_time(text: Column, pattern: str = TIME_PATTERN) -> tuple[Column, Colum
     return F.when(ok, ts), ok
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
+MESSAGE_STRINGS = "region string, origin_coord string, destination_coord string, datetime string, datasource string"
 
 
-def check_message(v: Column, body: Column) -> dict[str, Column]:
-    """Reason and parsed values of one message, given its parsed variant."""
-    is_object = v.isNotNull() & body.rlike(r"^\s*\{")
+def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``reason`` and the parsed trip fields to rows holding a message
+    text in column ``body``.
+
+    The body is parsed once to a variant (strict: a repeated key or
+    anything but one JSON value fails), each required key's sub-value is
+    extracted once, its JSON type read with ``schema_of_variant``, and the
+    string values are read in one ``from_json`` pass.  Everything stays in
+    generated code."""
+    keep = rows.columns
+    v = rows.select("*", F.try_parse_json(F.col(body)).alias("_v"),
+                    F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
+    v = v.select("*", *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_k_{k}") for k in REQUIRED_KEYS])
+    kind = {k: F.schema_of_variant(F.col(f"_k_{k}")) for k in REQUIRED_KEYS}
+    is_object = F.col("_v").isNotNull() & F.col(body).rlike(r"^\s*\{")
     missing = F.lit(False)
-    for key in REQUIRED_KEYS:
-        missing = missing | _field(v, key).isNull()
+    for k in REQUIRED_KEYS:
+        missing = missing | F.col(f"_k_{k}").isNull()
     labels_ok = F.lit(True)
-    for key in ("region", "datasource"):
-        value = _field(v, key)
-        labels_ok = labels_ok & (F.schema_of_variant(value) == "STRING") & (
-            F.length(F.try_variant_get(v, f"$.{key}", "string")) <= MAX_LABEL_CHARS)
-    parsed = {}
+    for k in ("region", "datasource"):
+        labels_ok = labels_ok & (kind[k] == "STRING") & (F.length(F.col(f"_s.{k}")) <= MAX_LABEL_CHARS)
     points_ok = F.lit(True)
-    for key, prefix in (("origin_coord", "origin"), ("destination_coord", "destination")):
-        value = _field(v, key)
-        text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+    parsed = {}
+    for k, prefix in (("origin_coord", "origin"), ("destination_coord", "destination")):
+        text = F.when(kind[k] == "STRING", F.col(f"_s.{k}"))
         lon, lat, ok = parse_point(text)
-        points_ok = points_ok & (F.is_variant_null(value) | F.coalesce(ok, F.lit(False)))
+        points_ok = points_ok & ((kind[k] == "VOID") | F.coalesce(ok, F.lit(False)))
         parsed[f"{prefix}_lon"], parsed[f"{prefix}_lat"] = lon, lat
-    time_value = _field(v, "datetime")
-    time_text = F.when(F.schema_of_variant(time_value) == "STRING",
-                       F.try_variant_get(v, "$.datetime", "string"))
-    ts, time_ok = parse_time(time_text)
-    time_ok = F.is_variant_null(time_value) | F.coalesce(time_ok, F.lit(False))
+    ts, time_ok = parse_time(F.when(kind["datetime"] == "STRING", F.col("_s.datetime")))
+    time_ok = (kind["datetime"] == "VOID") | F.coalesce(time_ok, F.lit(False))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
               .when(missing, "missing_key")
               .when(~labels_ok, "bad_label")
               .when(~points_ok, "bad_point")
               .when(~time_ok, "bad_time"))
-    parsed["datetime"] = ts
-    parsed["region"] = F.try_variant_get(v, "$.region", "string")
-    parsed["datasource"] = F.try_variant_get(v, "$.datasource", "string")
-    return {"reason": reason, **parsed}
+    return v.select(*keep, reason.alias("reason"), F.col("_s.region").alias("region"),
+                    *[parsed[c].alias(c) for c in ("origin_lon", "origin_lat", "destination_lon", "destination_lat")],
+                    ts.alias("datetime"), F.col("_s.datasource").alias("datasource"))
 
 
 RECORD_FIELDS = ["position", "message_id", "body", "sender_id", "md5_of_body", "reason", "region",
                  "origin_lon", "origin_lat", "destination_lon", "destination_lat", "datetime", "datasource"]
 
 
+def _spread(envelopes: DataFrame) -> DataFrame:
+    """Spread a load read from fewer splits than the cluster has cores
+    (one small file, one micro-batch) so the checks use every core; a
+    load already read from many splits keeps them."""
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() < cores:
+        return envelopes.repartition(cores)
+    return envelopes
+
+
 def checked_records(envelopes: DataFrame, on_invalid: str = "reject_batch") -> DataFrame:
     """One row per delivered record with its own ``reason`` (null when it
     passes), whether it is ``stored``, and ``lost_reason`` for a record that
     is not stored: its own reason, else batch_rejected or chunk_lost.
 
-    Output keeps ``envelope_id`` and ``received_at`` of the delivery and the
-    parsed trip fields of the record.
+    Records are checked one by one after an explode.  A delivery's verdict
+    (any validation failure; first 500-record block with a coercion
+    failure) is a per-delivery aggregate, reduced map-side to about one row
+    per delivery and task, joined back on the delivery id; adaptive
+    execution broadcasts it when it is small.
     """
     if on_invalid not in MODES:
         raise ValueError(f"on_invalid must be one of {MODES}")
-    staged = F.transform(F.coalesce("records", F.array()), lambda r, i: F.struct(
-        i.alias("position"), r["message_id"].alias("message_id"), r["body"].alias("body"),
-        r["attributes"]["sender_id"].alias("sender_id"), r["md5_of_body"].alias("md5_of_body"),
-        F.try_parse_json(r["body"]).alias("v")))
-
-    def check(x):
-        checked = check_message(x["v"], x["body"])
-        return F.struct(*[x[c].alias(c) for c in ("position", "message_id", "body", "sender_id", "md5_of_body")],
-                        *[checked[c].alias(c) for c in RECORD_FIELDS[5:]])
-
-    recs = F.transform(staged, check)
-    with_recs = envelopes.select("envelope_id", "received_at", recs.alias("_recs"))
-    batch_bad = F.coalesce(F.exists("_recs", lambda x: F.coalesce(
-        x["reason"].isin(*VALIDATION_REASONS), F.lit(False))), F.lit(False))
-    cut_block = F.array_min(F.transform(
-        F.filter("_recs", lambda x: F.coalesce(x["reason"].isin(*COERCION_REASONS), F.lit(False))),
-        lambda x: F.floor(x["position"] / F.lit(BLOCK_SIZE))))
-    flagged = with_recs.select("envelope_id", "received_at", "_recs",
-                               batch_bad.alias("_batch_bad"), cut_block.alias("_cut_block"))
-    rows = flagged.select("envelope_id", "received_at", "_batch_bad", "_cut_block",
-                          F.explode("_recs").alias("r")).select(
-        "envelope_id", "received_at", "_batch_bad", "_cut_block", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS])
+    recs = _spread(envelopes).select("envelope_id", "received_at", F.posexplode("records").alias("position", "r"))
+    recs = recs.select("envelope_id", "received_at", "position", F.col("r.message_id").alias("message_id"),
+                       F.col("r.body").alias("body"), F.col("r.attributes.sender_id").alias("sender_id"),
+                       F.col("r.md5_of_body").alias("md5_of_body"))
+    checked = checked_messages(recs)
     own_ok = F.col("reason").isNull()
     if on_invalid == "reject_row":
-        stored = own_ok
-        lost = F.col("reason")
-    else:
-        block = F.floor(F.col("position") / F.lit(BLOCK_SIZE))
-        cut = F.col("_cut_block").isNotNull() & (block >= F.col("_cut_block"))
-        stored = own_ok & ~F.col("_batch_bad") & ~cut
-        lost = (F.when(~own_ok, F.col("reason"))
-                .when(F.col("_batch_bad"), "batch_rejected")
-                .when(cut, "chunk_lost"))
-    return rows.select("envelope_id", "received_at", *RECORD_FIELDS,
-                       stored.alias("stored"), lost.alias("lost_reason"))
-
-
-def envelope_status(envelopes: DataFrame, on_invalid: str = "reject_batch") -> DataFrame:
-    """Per delivery: records received, stored and rejected."""
-    recs = checked_records(envelopes, on_invalid)
-    return recs.groupBy("envelope_id", "received_at").agg(
-        F.count(F.lit(1)).alias("records_received"),
-        F.count(F.when(F.col("stored"), True)).alias("records_stored"),
-        F.count(F.when(~F.col("stored"), True)).alias("records_rejected"))
+        return checked.select("envelope_id", "received_at", *RECORD_FIELDS, own_ok.alias("stored"),
+                              F.col("reason").alias("lost_reason"))
+    block = F.floor(F.col("position") / F.lit(BLOCK_SIZE))
+    verdict = checked.groupBy("envelope_id").agg(
+        F.max(F.col("reason").isin(*VALIDATION_REASONS)).alias("_batch_bad"),
+        F.min(F.when(F.col("reason").isin(*COERCION_REASONS), block)).alias("_cut_block"))
+    joined = checked.join(verdict, "envelope_id")
+    cut = F.col("_cut_block").isNotNull() & (block >= F.col("_cut_block"))
+    batch_bad = F.coalesce(F.col("_batch_bad"), F.lit(False))
+    stored = own_ok & ~batch_bad & ~cut
+    lost = (F.when(~own_ok, F.col("reason"))
+            .when(batch_bad, "batch_rejected")
+            .when(cut, "chunk_lost"))
+    return joined.select("envelope_id", "received_at", *RECORD_FIELDS, stored.alias("stored"),
+                         lost.alias("lost_reason"))
 
 
 TRIP_FIELDS = ["region", "origin_lon", "origin_lat", "destination_lon", "destination_lat", "datetime",

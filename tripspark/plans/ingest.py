@@ -9,6 +9,7 @@ and per-delivery status rows to a status table.  Loads are idempotent (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +61,8 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load
     ``existing`` (the table the trips join, if separate).  Returns the
     stored rows of this load, read back."""
     trips_table = f"{store}/trips"
-    records = checked_records(envelopes, on_invalid)
+    # Checked once, then written three ways; evicted blocks are recomputed.
+    records = checked_records(envelopes, on_invalid).persist(StorageLevel.MEMORY_AND_DISK)
     stored_tables = [read_stored_trips(spark, trips_table)] + ([existing] if existing is not None else [])
     if not load_committed(spark, trips_table, load_id):
         start = next_trip_id(spark, *stored_tables)
@@ -73,6 +75,7 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load
         F.count(F.when(F.col("stored"), True)).alias("records_stored"),
         F.count(F.when(~F.col("stored"), True)).alias("records_rejected"))
     append_load(spark, status, f"{store}/status", load_id)
+    records.unpersist()
     return stored_rows(spark, store, [load_id])
 
 

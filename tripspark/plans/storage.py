@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripspark import schema
 from tripspark.functions.timeparts import week_start
-from tripspark.session import list_dir_names, new_run_dir, path_exists
+from tripspark.session import new_run_dir, path_exists
 from tripspark.sources import read_trips
 
 RESET_MODES = ("create_if_absent", "recreate", "truncate")
@@ -109,23 +109,27 @@ def cluster_trips_by_location(spark: SparkSession, data_dir: str, by: str = "ori
     return cluster_table_by_location(spark, name, store, by).select(*schema.TRIP_COLUMNS)
 
 
+COUNTS = "load string, region string, week_start timestamp_ntz, trips bigint"
+
+
 def merge_weekly_counts(spark: SparkSession, trips: DataFrame, table: str) -> DataFrame:
     """Fold trips into a stored table of weekly counts per region.
 
-    Trips arrive in loads, one per calendar date of ``ingested_at``.  Each
-    load's counts per (region, week_start) are appended as that load's
-    partition unless it is already there, so rerunning a load changes
-    nothing; all pending loads are written by one job.  The current counts
-    are the sums over loads: rows for existing (region, week) pairs grow,
-    new pairs appear, and late trips update old weeks."""
-    done = {n.split("=", 1)[1] for n in list_dir_names(spark, table) if n.startswith("load=")}
+    Trips arrive in loads, one per calendar date of ``ingested_at``.  The
+    table keeps each load's counts per (region, week_start), tagged with the
+    load; a load already in the table is skipped (an anti-join on the small
+    set of merged load names), so rerunning a load changes nothing, and all
+    pending loads are appended by one job.  The current counts are the sums
+    over loads: existing (region, week) rows grow, new ones appear, and late
+    trips update old weeks."""
     deltas = (trips.where(F.col("datetime").isNotNull())
               .select(F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd").alias("load"), "region",
                       week_start("datetime").alias("week_start"))
               .groupBy("load", "region", "week_start").agg(F.count(F.lit(1)).alias("trips")))
-    pending = deltas.where(~F.col("load").isin(sorted(done))) if done else deltas
-    # One task per load: a load's counts are bounded by regions x weeks.
-    pending.repartition("load").write.mode("append").partitionBy("load").parquet(table)
+    if path_exists(spark, table):
+        merged = spark.read.schema(COUNTS).parquet(table).select("load").distinct()
+        deltas = deltas.join(merged, "load", "left_anti")
+    deltas.select("load", "region", "week_start", "trips").write.mode("append").parquet(table)
     return weekly_counts_table(spark, table)
 
 
@@ -133,7 +137,7 @@ def weekly_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """Current weekly counts per region of a merged counts table."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], "region string, week_start timestamp_ntz, trips bigint")
-    stored = spark.read.schema("region string, week_start timestamp_ntz, trips bigint").parquet(table)
+    stored = spark.read.schema(COUNTS).parquet(table)
     return stored.groupBy("region", "week_start").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
