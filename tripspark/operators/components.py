@@ -31,14 +31,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         spread = (both.join(labels, both.dst == labels.node)
                   .groupBy(both.src).agg(F.min("label").alias("nbr_label")))
         merged = (labels.join(spread, labels.node == spread.src, "left")
-                  .select("node", F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
         parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
         jumped = (merged.join(parent, merged.label == parent.p_node, "left")
-                  .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+                  .select("node", "old", F.least("label", F.coalesce("p_label", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     else:
