@@ -136,3 +136,22 @@ def test_csv_load(spark, folder):
         if v[-1] == "cheap_mobile":
             want[v[0]] = want.get(v[0], 0) + 1
     assert {r.region: r.region_count for r in counts} == want
+
+
+def test_csv_files_load(spark, tmp_path):
+    # Made-up CSV lines: a header, a header repeated inside the file, a good
+    # line, a line with an impossible date and one with a malformed point.
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "trips_a.csv").write_text(
+        "region,origin_coord,destination_coord,datetime,datasource\n"
+        "Turin,POINT (7.6 45.0),POINT (7.7 45.1),2018-05-01 05:24:37,cheap_mobile\n"
+        "region,origin_coord,destination_coord,datetime,datasource\n"
+        "Prague,POINT (14.4 50.0),POINT (14.5 50.1),2018-02-30 10:00:00,funny_car\n"
+        "Hamburg,POINT (x y),POINT (10.0 53.5),2018-05-02 06:00:00,baba_car\n")
+    from tripspark.sources import read_trip_csv_files
+    rows = read_trip_csv_files(spark, str(src))
+    loaded = I.load_csv_rows(spark, rows, str(tmp_path / "store"), "files").collect()
+    assert [(r.file_name, r.region, r.datasource) for r in loaded] == [("trips_a.csv", "Turin", "cheap_mobile")]
+    rejects = spark.read.parquet(str(tmp_path / "store" / "rejects")).collect()
+    assert sorted(r.reason for r in rejects) == ["bad_point", "bad_time"]

@@ -121,13 +121,6 @@ def with_geodesic_distance(df: DataFrame, lon1, lat1, lon2, lat2, out: str) -> D
     return df.withColumn(out, geodesic_distance(lon1, lat1, lon2, lat2))
 
 
-def box_bounds_ok(min_lon, min_lat, max_lon, max_lat) -> Column:
-    """A box can be answered with great-circle edges: narrower than 180
-    degrees of longitude and not touching a pole."""
-    return ((_col(max_lon) - _col(min_lon) < 180)
-            & (F.abs(_col(min_lat)) < 90) & (F.abs(_col(max_lat)) < 90))
-
-
 def in_geodesic_box(lon, lat, min_lon, min_lat, max_lon, max_lat) -> Column:
     """Point inside a box whose east-west edges are great-circle arcs.
 

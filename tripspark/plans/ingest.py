@@ -32,14 +32,6 @@ from tripspark.operators.store import (
 from tripspark.session import new_run_dir
 from tripspark.sources import read_csv_rows, read_envelopes, read_saved_envelopes, read_trips
 
-REJECTS = T.StructType([
-    T.StructField("envelope_id", T.StringType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("message_id", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("body", T.StringType()),
-])
-
 STATUS = T.StructType([
     T.StructField("envelope_id", T.StringType()),
     T.StructField("received_at", T.TimestampNTZType()),
@@ -48,9 +40,6 @@ STATUS = T.StructType([
     T.StructField("records_rejected", T.LongType()),
 ])
 
-STORED_COLUMNS = ["envelope_id", "position", "id", *TRIP_FIELDS]
-
-
 def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load_id: str,
                      on_invalid: str = "reject_batch", existing: DataFrame | None = None) -> DataFrame:
     """Check ``envelopes`` and append the load to the tables under ``store``:

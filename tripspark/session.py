@@ -65,28 +65,6 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a pointer) through Hadoop FS."""
-    fs, jpath = _hadoop_fs(spark, path)
-    stream = fs.create(jpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def store_root(spark: SparkSession) -> str:
     """The shared folder below which jobs keep their tables and checkpoints."""
     root = spark.conf.get(STORE_CONF, None)
