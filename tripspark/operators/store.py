@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripspark import schema
 from tripspark.session import list_dir_names, path_exists
@@ -60,15 +60,52 @@ def read_loads(spark: SparkSession, table: str, struct: StructType,
     return df.select(*struct.fieldNames())
 
 
-def next_trip_id(spark: SparkSession, *tables: DataFrame) -> int:
-    """One more than the largest id among the given trip tables (1 if empty).
-    Only the id column is read."""
-    best = 0
-    for t in tables:
-        top = t.agg(F.max("id")).first()[0]
-        if top is not None:
-            best = max(best, int(top))
-    return best + 1
+def max_id(table: DataFrame) -> int:
+    """The largest ``id`` of a table (0 if empty); reads only that column."""
+    top = table.agg(F.max("id")).first()[0]
+    return 0 if top is None else int(top)
+
+
+MARKS = StructType([StructField("max_id", LongType())])
+
+
+def _marks_table(table: str) -> str:
+    return f"{table.rstrip('/')}/_id_marks"
+
+
+def _load_names(spark: SparkSession, table: str) -> set[str]:
+    return {n.split("=", 1)[1] for n in list_dir_names(spark, table) if n.startswith("load=")}
+
+
+def _mark_load(spark: SparkSession, table: str, load_id: str) -> None:
+    """Record the largest id of one committed load (reads that load only)."""
+    rows = read_loads(spark, table, schema.STORED_TRIPS, [load_id]).agg(F.max("id").alias("max_id"))
+    append_load(spark, rows, _marks_table(table), load_id)
+
+
+def id_high_water(spark: SparkSession, table: str) -> int:
+    """The largest id stored in ``table``, from its small table of per-load
+    marks rather than a scan of every id.  A load committed without its
+    mark (a stop between the two writes) is marked first."""
+    marks = _marks_table(table)
+    for load in sorted(_load_names(spark, table) - _load_names(spark, marks)):
+        if load_committed(spark, table, load):
+            _mark_load(spark, table, load)
+    return max_id(read_loads(spark, marks, MARKS).withColumnRenamed("max_id", "id"))
+
+
+def append_trip_load(spark: SparkSession, make_rows, table: str, load_id: str, id_floor: int = 0) -> bool:
+    """Append load ``load_id`` of the stored trips ``table`` unless it is
+    already committed.  ``make_rows(start)`` builds the rows with ids from
+    ``start`` up; ``start`` is above ``id_floor`` and every id already in
+    the table.  Returns True if this call wrote the load."""
+    if load_committed(spark, table, load_id):
+        id_high_water(spark, table)
+        return False
+    start = max(id_floor, id_high_water(spark, table)) + 1
+    append_load(spark, make_rows(start), table, load_id)
+    _mark_load(spark, table, load_id)
+    return True
 
 
 def read_stored_trips(spark: SparkSession, table: str, load_ids: list[str] | None = None) -> DataFrame:

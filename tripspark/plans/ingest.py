@@ -24,8 +24,8 @@ from tripspark.operators.ingest import (
 )
 from tripspark.operators.store import (
     append_load,
-    load_committed,
-    next_trip_id,
+    append_trip_load,
+    max_id,
     read_loads,
     read_stored_trips,
 )
@@ -41,21 +41,20 @@ STATUS = T.StructType([
 ])
 
 def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load_id: str,
-                     on_invalid: str = "reject_batch", existing: DataFrame | None = None) -> DataFrame:
+                     on_invalid: str = "reject_batch", existing: DataFrame | int | None = None) -> DataFrame:
     """Check ``envelopes`` and append the load to the tables under ``store``:
     ``trips`` (accepted rows with new ids), ``rejects`` (every record not
     stored, with its reason) and ``status`` (one row per delivery).
 
-    New ids start above the largest id in ``store/trips`` and in
-    ``existing`` (the table the trips join, if separate).  Returns the
-    stored rows of this load, read back."""
+    New ids start above the largest id in ``store/trips`` (kept as small
+    per-load marks) and above ``existing``: the table the trips join, if
+    separate, or its largest id.  Returns the stored rows of this load,
+    read back."""
     trips_table = f"{store}/trips"
     # Checked once, then written three ways; evicted blocks are recomputed.
     records = checked_records(envelopes, on_invalid).persist(StorageLevel.MEMORY_AND_DISK)
-    stored_tables = [read_stored_trips(spark, trips_table)] + ([existing] if existing is not None else [])
-    if not load_committed(spark, trips_table, load_id):
-        start = next_trip_id(spark, *stored_tables)
-        append_load(spark, stored_trip_rows(records, start), trips_table, load_id)
+    floor = existing if isinstance(existing, int) else (max_id(existing) if existing is not None else 0)
+    append_trip_load(spark, lambda start: stored_trip_rows(records, start), trips_table, load_id, floor)
     rejected = records.where(~F.col("stored")).select(
         "envelope_id", "position", "message_id", F.col("lost_reason").alias("reason"), "body")
     append_load(spark, rejected, f"{store}/rejects", load_id)
@@ -218,14 +217,14 @@ def load_csv_rows(spark: SparkSession, rows: DataFrame, store: str, load_id: str
     others to ``store/rejects``; return the loaded rows read back."""
     checked = checked_csv_rows(rows)
     trips_table = f"{store}/trips"
-    if not load_committed(spark, trips_table, load_id):
-        start = next_trip_id(spark, read_stored_trips(spark, trips_table),
-                             *([existing] if existing is not None else []))
-        good = checked.where(F.col("reason").isNull()).select(
+
+    def good(start: int) -> DataFrame:
+        return checked.where(F.col("reason").isNull()).select(
             (F.lit(start) + F.monotonically_increasing_id()).alias("id"), *TRIP_FIELDS,
             F.localtimestamp().alias("ingested_at"), F.col("file_name").alias("source_id"),
             F.col("line_no").alias("source_pos"))
-        append_load(spark, good, trips_table, load_id)
+
+    append_trip_load(spark, good, trips_table, load_id, max_id(existing) if existing is not None else 0)
     bad = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "reason", "region",
         *[F.col(f"raw_{c}").alias(c) for c in schema.CSV_FIELDS[1:4]], "datasource")
