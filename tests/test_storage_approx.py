@@ -155,3 +155,10 @@ def test_csv_files_load(spark, tmp_path):
     assert [(r.file_name, r.region, r.datasource) for r in loaded] == [("trips_a.csv", "Turin", "cheap_mobile")]
     rejects = spark.read.parquet(str(tmp_path / "store" / "rejects")).collect()
     assert sorted(r.reason for r in rejects) == ["bad_point", "bad_time"]
+
+
+def test_table_jobs_match_sql(spark):
+    data_dir = sf_dir("odd")
+    assert_matches_sql(S.cluster_trips_by_location(spark, data_dir), data_dir, S.CLUSTER_TRIPS_BY_LOCATION_SQL)
+    assert_matches_sql(S.truncate_trips_table(spark, data_dir), data_dir, S.RESET_TRIPS_TABLE_SQL)
+    assert_matches_sql(S.merge_weekly_region_counts(spark, data_dir), data_dir, S.MERGE_WEEKLY_REGION_COUNTS_SQL)

@@ -145,3 +145,13 @@ def merge_weekly_region_counts(spark: SparkSession, data_dir: str, table: str |
     """Merge the trips of ``data_dir``, load by load, into a weekly counts table."""
     table = table or new_run_dir(spark, "weekly_region_counts") + "/counts"
     return merge_weekly_counts(spark, read_trips(spark, data_dir), table)
+
+
+# Reference SQL: the rewritten table holds exactly the input rows; a
+# truncated table holds none; the merged counts equal counting at once.
+CLUSTER_TRIPS_BY_LOCATION_SQL = "SELECT * FROM trips"
+RESET_TRIPS_TABLE_SQL = "SELECT * FROM trips WHERE false"
+MERGE_WEEKLY_REGION_COUNTS_SQL = """
+SELECT region, CAST(date_trunc('week', datetime) AS TIMESTAMP) AS week_start, count(*) AS trips
+FROM trips WHERE datetime IS NOT NULL GROUP BY ALL
+"""
