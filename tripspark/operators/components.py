@@ -19,23 +19,28 @@ from tripspark.session import ensure_checkpoint_dir
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``node, component`` for every node of ``edges`` (columns ``src, dst``);
-    ``component`` is the smallest node id in its connected component."""
+    ``component`` is the smallest node id in its connected component.
+
+    Edges are held in both directions plus a self-loop per node, so one
+    join and one aggregation give every node both its current label and the
+    smallest label around it.  Each round ends in a checkpoint to the
+    shared checkpoint folder, which cuts the lineage; the change test then
+    scans the checkpointed labels."""
     ensure_checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")))
-    both = both.distinct().checkpoint()
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-              .select(F.col("src").alias("node"), "label").checkpoint())
+    pairs = (edges.select("src", "dst")
+             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    nodes = pairs.select(F.col("src").alias("dst")).distinct()
+    around = (pairs.where(F.col("src") != F.col("dst"))
+              .union(nodes.select(F.col("dst").alias("src"), "dst")).distinct().checkpoint())
+    labels = around.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        spread = (both.join(labels, both.dst == labels.node)
-                  .groupBy(both.src).agg(F.min("label").alias("nbr_label")))
-        merged = (labels.join(spread, labels.node == spread.src, "left")
-                  .select("node", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
-        parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = (merged.join(parent, merged.label == parent.p_node, "left")
-                  .select("node", "old", F.least("label", F.coalesce("p_label", "label")).alias("label"))
+        spread = (around.join(labels, around.dst == labels.node).groupBy(around.src).agg(
+            F.min("label").alias("label"),
+            F.min(F.when(around.dst == around.src, F.col("label"))).alias("old")))
+        parent = spread.select(F.col("src").alias("p_node"), F.col("label").alias("p_label"))
+        jumped = (spread.join(parent, spread.label == parent.p_node, "left")
+                  .select(F.col("src").alias("node"), "old",
+                          F.least("label", F.coalesce("p_label", "label")).alias("label"))
                   .checkpoint())
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("node", "label")
