@@ -10,8 +10,9 @@ row twice.  Nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -103,8 +104,11 @@ def append_trip_load(spark: SparkSession, make_rows, table: str, load_id: str, i
         id_high_water(spark, table)
         return False
     start = max(id_floor, id_high_water(spark, table)) + 1
-    append_load(spark, make_rows(start), table, load_id)
-    _mark_load(spark, table, load_id)
+    ids = Observation(f"ids-{uuid.uuid4().hex}")
+    append_load(spark, make_rows(start).observe(ids, F.max("id").alias("max_id")), table, load_id)
+    # The largest id is observed during the write itself; no second scan.
+    mark = spark.createDataFrame([(ids.get.get("max_id"),)], MARKS)
+    append_load(spark, mark, _marks_table(table), load_id)
     return True
 
 
