@@ -15,7 +15,11 @@ def data_root() -> str:
 
 
 def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A data folder inside TEST_DATA_DIR; tests on an absent folder are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder in TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import sf_dir
-from tests.ingest_reference import envelope_outcome
+from tests.message_rules import envelope_outcome
 from tripspark.plans import ingest as I
 
 
@@ -19,7 +19,7 @@ def _expected(folder, by_record=False):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_validation_matches_reference(spark, folder):
+def test_validation_matches_rules(spark, folder):
     expected = _expected(folder)
     got = {(r.envelope_id, r.position): (r.valid, r.reason)
            for r in I.validate_message_bodies(spark, sf_dir(folder)).collect()}
@@ -28,7 +28,7 @@ def test_validation_matches_reference(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("by_record", [False, True])
-def test_ingest_matches_reference(spark, folder, by_record):
+def test_ingest_matches_rules(spark, folder, by_record):
     expected = _expected(folder, by_record)
     job = I.ingest_trip_envelopes_by_record if by_record else I.ingest_trip_envelopes
     rows = job(spark, sf_dir(folder)).collect()

@@ -108,7 +108,7 @@ def test_csv_load(spark, folder):
     data_dir = sf_dir(folder)
     got = [tuple(r) for r in I.load_trips_csv(spark, data_dir).collect()]
     rows = pq.read_table(f"{data_dir}/sample_trips.parquet").to_pylist()
-    from tests.ingest_reference import parse_point, parse_time
+    from tests.message_rules import parse_point, parse_time
     import re
     expected = {}
     for r in rows:
