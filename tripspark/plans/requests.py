@@ -4,9 +4,9 @@ Both request logs grow with the data, so neither side is broadcast.
 
 Boxes are matched to trips by a spatial equi-join on grid cells.  Each
 distinct box is assigned one grid level, the finest at which it spans at
-most two cells per axis, and is exploded to the (at most nine) cells it
-touches at that level.  Each trip end is exploded to its cell at every
-level some box uses.  An equi-join on (level, cell) brings every end
+most three cells per axis, and is exploded to the (at most sixteen) cells
+it touches at that level.  Levels grow by a factor of four, so each trip
+end is exploded to its cell at only the few levels some box uses.  An equi-join on (level, cell) brings every end
 together with every box that might hold it, exactly once; the exact
 great-circle test follows.  A trip counts once per box: its destination
 counts only if its origin is outside.  Identical boxes are answered once
@@ -28,10 +28,13 @@ from tripspark.operators.box import box_status, ordered_bounds
 from tripspark.operators.weekly import with_week
 from tripspark.sources import read_box_requests, read_region_requests, read_trips
 
-# Grid levels for the box join: level l has cells of BASE_CELL_DEG * 2**l
+# Grid levels for the box join: level l has cells of BASE_CELL_DEG * RATIO**l
 # degrees, from an eighth of a degree up to 256 degrees.
 BASE_CELL_DEG = 0.125
-LEVELS = 12
+RATIO = 4
+LEVELS = 7
+# A box gets the finest level at which it spans at most this many cells.
+SPAN_CELLS = 3
 
 
 def validate_box_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +76,9 @@ def _box_cells(boxes: DataFrame) -> DataFrame:
     lat_hi = F.greatest(F.col("max_lat"), F.degrees(F.atan(F.tan(F.radians("max_lat")) / F.cos(half))))
     span = F.greatest(F.col("max_lon") - F.col("min_lon"), lat_hi - lat_lo)
     level = F.least(F.lit(LEVELS - 1), F.greatest(F.lit(0), F.ceil(
-        F.log2(span / F.lit(2 * BASE_CELL_DEG))).cast("int")))
+        F.log(float(RATIO), span / F.lit(SPAN_CELLS * BASE_CELL_DEG))).cast("int")))
     sized = boxes.select("*", level.alias("level"), lat_lo.alias("_lat_lo"), lat_hi.alias("_lat_hi"))
-    size = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
+    size = F.lit(BASE_CELL_DEG) * F.pow(F.lit(float(RATIO)), F.col("level"))
     cx = F.explode(F.sequence(F.floor(F.col("min_lon") / size), F.floor(F.col("max_lon") / size)))
     cells = sized.select("*", cx.alias("cx"))
     cy = F.explode(F.sequence(F.floor(F.col("_lat_lo") / size), F.floor(F.col("_lat_hi") / size)))
@@ -95,7 +98,7 @@ def _trip_end_cells(trips: DataFrame, levels: list[int]) -> DataFrame:
     ends = ends.where(F.col("end.lon").isNotNull() & F.col("end.lat").isNotNull())
     per_level = F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("level")
     ends = ends.select("*", per_level)
-    size = F.lit(BASE_CELL_DEG) * F.pow(F.lit(2.0), F.col("level"))
+    size = F.lit(BASE_CELL_DEG) * F.pow(F.lit(float(RATIO)), F.col("level"))
     return ends.select("*", F.floor(F.col("end.lon") / size).alias("cx"),
                        F.floor(F.col("end.lat") / size).alias("cy"))
 
