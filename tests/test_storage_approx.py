@@ -1,4 +1,3 @@
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
