@@ -18,7 +18,6 @@ aggregated before they meet the requests.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
