@@ -28,3 +28,20 @@ CASES = [
 def test_report_matches_sql(spark, folder, job, sql, ordered):
     data_dir = sf_dir(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_reconciled_region_counts(spark):
+    import unicodedata
+
+    import pyarrow.parquet as pq
+    data_dir = sf_dir("odd")
+    labels = pq.read_table(f"{data_dir}/trips.parquet", columns=["region"]).column(0).to_pylist()
+    trips, variants = {}, {}
+    for label in labels:
+        if label is None:
+            continue
+        norm = unicodedata.normalize("NFC", label).strip().lower()
+        trips[norm] = trips.get(norm, 0) + 1
+        variants.setdefault(norm, set()).add(label)
+    got = {r.normalized: (r.trips, r.variants) for r in P.reconciled_region_counts(spark, data_dir).collect()}
+    assert got == {k: (trips[k], len(variants[k])) for k in trips}

@@ -74,3 +74,15 @@ def test_clusters_are_components(spark):
         members.setdefault(find(node), []).append(node)
     expected = {n: (min(m), len(m)) for m in members.values() for n in m}
     assert clusters == expected
+
+
+def test_distance_histogram_sums_to_pairs(spark):
+    data_dir = sf_dir("sf0.01")
+    pairs = S.proximity_trip_pairs(spark, data_dir).collect()
+    hist = S.similar_pair_distance_histogram(spark, data_dir).collect()
+    assert sum(r.pairs for r in hist) == len(pairs)
+    expected = {}
+    for p in pairs:
+        key = (min(int(p.origin_distance_m // 100), 9) * 100, min(int(p.destination_distance_m // 100), 9) * 100)
+        expected[key] = expected.get(key, 0) + 1
+    assert {(r.origin_bin_m, r.destination_bin_m): r.pairs for r in hist} == expected

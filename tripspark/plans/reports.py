@@ -262,6 +262,18 @@ def region_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("region", "normalized", "trips"))
 
 
+def reconciled_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per reconciled region label: labels that differ only by case,
+    surrounding blanks or Unicode form are counted together under their
+    normalized form, with the number of raw variants folded in.  Trips
+    are reduced to one row per raw label before the Python normalization."""
+    labels = (read_trips(spark, data_dir).where(F.col("region").isNotNull())
+              .groupBy("region").agg(F.count(F.lit(1)).alias("trips"))
+              .withColumn("normalized", normalized_label("region")))
+    return labels.groupBy("normalized").agg(F.sum("trips").cast("bigint").alias("trips"),
+                                            F.count(F.lit(1)).alias("variants"))
+
+
 def late_trips_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip week: trips, trips stored more than 24 h after they started,
     and the worst delay in whole seconds (rounded down)."""
