@@ -71,3 +71,12 @@ def test_weekly_by_regions_json(spark):
     data = json.loads(doc[0]["response"])["data"]
     rows = duck_rows(data_dir, W.WEEKLY_TRIPS_BY_REGIONS_SQL)
     assert [(o["regions"], o["weekly_avg_trips"]) for o in data] == [(r[0], float(r[2])) for r in rows]
+
+
+def test_box_request_cells(spark):
+    data_dir = sf_dir("sf0.01")
+    rows = Q.box_request_cells(spark, data_dir).collect()
+    good = {r[0] for r in duck_rows(data_dir, Q.VALIDATE_BOX_REQUESTS_SQL) if r[1] in ("ok", "swapped")}
+    assert {r.request_id for r in rows} == good
+    for r in rows:
+        assert 1 <= r.cells <= 16 and r.cell_deg == 0.125 * 4 ** r.level

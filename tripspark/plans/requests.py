@@ -150,6 +150,17 @@ WHERE rn <= 100
 """
 
 
+def box_request_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each answerable box request, the grid level the bulk box join
+    gives it, that level's cell size in degrees and the number of cells the
+    box is exploded to; requests that fan out widely stand out."""
+    good = validate_box_requests(spark, data_dir).where(F.col("status").isin("ok", "swapped"))
+    cells = _box_cells(good)
+    return cells.groupBy("request_id", "level").agg(F.count(F.lit(1)).alias("cells")).select(
+        "request_id", "level",
+        (F.lit(BASE_CELL_DEG) * F.pow(F.lit(float(RATIO)), F.col("level"))).alias("cell_deg"), "cells")
+
+
 def _request_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, region) for each distinct non-null name of each request."""
     req = read_region_requests(spark, data_dir)
