@@ -123,3 +123,20 @@ def test_empty_table(spark, tmp_path):
     assert reports.top_regions_latest_datasource(spark, folder).count() == 0
     assert reports.regions_for_datasource(spark, folder).count() == 0
     assert weekly.weekly_average_in_box(spark, folder).collect()[0].weekly_average is None
+
+
+@pytest.mark.parametrize("point,origins,near", [
+    # 219 m across the antimeridian; 2,083 m; 1,206 m across it.
+    ((179.999, 10.0), [(-179.999, 10.0), (179.98, 10.0), (-179.99, 10.0)], {1}),
+    # 445 m across the pole; 250 m; 3,127 m.
+    ((0.0, 89.998), [(180.0, 89.998), (90.0, 89.999), (0.0, 89.97)], {1, 2}),
+    # 0 m; 964 m due east; 551 m; 1,895 m north-east.
+    ((9.1876543, 45.485321), [(9.1876543, 45.485321), (9.2, 45.485321), (9.19, 45.49), (9.2, 45.5)],
+     {1, 2, 3}),
+])
+def test_trips_near_point_across_edges(spark, tmp_path, point, origins, near):
+    rows = [trip(i + 1, o=o) for i, o in enumerate(origins)]
+    folder = _write(spark, tmp_path, rows)
+    got = {r.id: r.distance_m for r in similar.trips_starting_near_point(spark, folder, point).collect()}
+    assert set(got) == near
+    assert all(0 <= d <= 1000 for d in got.values())
