@@ -128,7 +128,7 @@ def test_empty_table(spark, tmp_path):
 @pytest.mark.parametrize("point,origins,near", [
     # 219 m across the antimeridian; 2,083 m; 1,206 m across it.
     ((179.999, 10.0), [(-179.999, 10.0), (179.98, 10.0), (-179.99, 10.0)], {1}),
-    # 445 m across the pole; 250 m; 3,127 m.
+    # 447 m across the pole; 250 m; 3,127 m.
     ((0.0, 89.998), [(180.0, 89.998), (90.0, 89.999), (0.0, 89.97)], {1, 2}),
     # 0 m; 964 m due east; 551 m; 1,895 m north-east.
     ((9.1876543, 45.485321), [(9.1876543, 45.485321), (9.2, 45.485321), (9.19, 45.49), (9.2, 45.5)],
