@@ -9,8 +9,11 @@ and per-delivery status rows to a status table.  Loads are idempotent (see
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +44,8 @@ STATUS = T.StructType([
 ])
 
 def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load_id: str,
-                     on_invalid: str = "reject_batch", existing: DataFrame | int | None = None) -> DataFrame:
+                     on_invalid: str = "reject_batch", existing: DataFrame | int | None = None,
+                     on_status: Callable[[dict], None] | None = None) -> DataFrame:
     """Check ``envelopes`` and append the load to the tables under ``store``:
     ``trips`` (accepted rows with new ids), ``rejects`` (every record not
     stored, with its reason) and ``status`` (one row per delivery).
@@ -49,7 +53,13 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load
     New ids start above the largest id in ``store/trips`` (kept as small
     per-load marks) and above ``existing``: the table the trips join, if
     separate, or its largest id.  Returns the stored rows of this load,
-    read back."""
+    read back.
+
+    ``on_status`` is pushed the load's totals (deliveries, records received,
+    stored and rejected) once its status rows commit, instead of clients
+    polling the status table.  The totals are observed while the status
+    rows are written, and a load that was already committed is not pushed
+    again."""
     trips_table = f"{store}/trips"
     # Checked once, then written three ways; evicted blocks are recomputed.
     records = checked_records(envelopes, on_invalid).persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,7 +72,13 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load
         F.count(F.lit(1)).alias("records_received"),
         F.count(F.when(F.col("stored"), True)).alias("records_stored"),
         F.count(F.when(~F.col("stored"), True)).alias("records_rejected"))
-    append_load(spark, status, f"{store}/status", load_id)
+    totals = Observation(f"status-{uuid.uuid4().hex}")
+    status = status.observe(totals, F.count(F.lit(1)).alias("deliveries"),
+                            F.sum("records_received").alias("received"),
+                            F.sum("records_stored").alias("stored"),
+                            F.sum("records_rejected").alias("rejected"))
+    if append_load(spark, status, f"{store}/status", load_id) and on_status is not None:
+        on_status({"load": load_id, **{k: v or 0 for k, v in totals.get.items()}})
     records.unpersist()
     return stored_rows(spark, store, [load_id])
 
