@@ -1,8 +1,9 @@
-"""Column expressions: geodesy, time keys and trip message checks."""
+"""Column expressions: geodesy and time keys."""
 
 from tripspark.functions.geo import (
     chord_for_arc,
     ecef,
+    geodesic_distance,
     in_geodesic_box,
     in_planar_box,
     with_geodesic_distance,
@@ -11,6 +12,6 @@ from tripspark.functions.geo import (
 from tripspark.functions.timeparts import day_of_week, event_date, hour_of_day, iso_text, week_start
 
 __all__ = [
-    "chord_for_arc", "ecef", "in_geodesic_box", "in_planar_box", "with_geodesic_distance",
+    "chord_for_arc", "ecef", "geodesic_distance", "in_geodesic_box", "in_planar_box", "with_geodesic_distance",
     "within_chord", "day_of_week", "event_date", "hour_of_day", "iso_text", "week_start",
 ]
