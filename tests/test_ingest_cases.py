@@ -98,3 +98,23 @@ def test_parsed_values(spark):
     assert (rows[0].origin_lon, rows[0].origin_lat, rows[0].destination_lat) == (7.6, 45.0, 45.1)
     assert rows[0].datetime == dt.datetime(2023, 1, 4, 10, 0, 0, 500000)
     assert rows[1].origin_lon is None and rows[1].stored
+
+
+def test_replay_saved_files(spark, tmp_path):
+    # Made-up saved deliveries in the queue's camel-case layout, one per file.
+    folder = tmp_path / "saved"
+    folder.mkdir()
+
+    def saved(env_id, bodies):
+        recs = [{"messageId": f"{env_id}-{i}", "receiptHandle": "h", "body": b,
+                 "attributes": {"ApproximateReceiveCount": "1", "SentTimestamp": "1672826400000",
+                                "SenderId": "s", "ApproximateFirstReceiveTimestamp": "1672826400001"},
+                 "messageAttributes": {}, "md5OfBody": "x", "eventSource": "queue", "eventSourceARN": "arn",
+                 "awsRegion": "r"} for i, b in enumerate(bodies)]
+        (folder / f"{env_id}.json").write_text(json.dumps({"Records": recs}, indent=2))
+
+    saved("good", [body(), body(region="Prague")])
+    saved("bad", [body(), body(region=KeyError)])
+    from tripspark.plans.ingest import replay_envelope_files
+    rows = replay_envelope_files(spark, str(folder), store=str(tmp_path / "store")).collect()
+    assert sorted((r.envelope_id, r.position, r.region) for r in rows) == [("good", 0, "Turin"), ("good", 1, "Prague")]
