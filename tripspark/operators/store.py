@@ -55,9 +55,15 @@ def read_loads(spark: SparkSession, table: str, struct: StructType,
     partition column.  An absent table reads as empty."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], struct)
-    df = spark.read.schema(struct).option("basePath", table).parquet(table)
-    if load_ids is not None:
-        df = df.where(F.col("load").isin(load_ids))
+    if load_ids is None:
+        df = spark.read.schema(struct).option("basePath", table).parquet(table)
+        return df.select(*struct.fieldNames())
+    # Only the named loads' folders are listed and read.
+    present = {n.split("=", 1)[1] for n in list_dir_names(spark, table) if n.startswith("load=")}
+    paths = [load_path(table, n) for n in load_ids if n in present]
+    if not paths:
+        return spark.createDataFrame([], struct)
+    df = spark.read.schema(struct).option("basePath", table).parquet(*paths)
     return df.select(*struct.fieldNames())
 
 
