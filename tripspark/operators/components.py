@@ -1,12 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round a node takes the
-smallest label among its neighbours' labels and then the label of its
-label's node.  The jump shortens chains geometrically, so the number of
-rounds grows with the logarithm of the component diameter rather than the
-diameter.  Each round's labels are checkpointed to the shared checkpoint
-folder, cutting the lineage and surviving lost executors.
+Two star operations alternate until the edges stop changing.  *Large star*:
+every node passes its smallest neighbour (itself included) on to its larger
+neighbours.  *Small star*: every node points its smaller neighbours, and
+itself, at the smallest of them.  Both keep components connected, and every
+label moves along with the nodes that already carry it, so distances to a
+component's smallest node shrink geometrically: the number of rounds grows
+with the logarithm of the longest chain, not with its length.  Each round's
+edges are checkpointed to the shared checkpoint folder, cutting the lineage
+and surviving lost executors.
 """
 
 from __future__ import annotations
@@ -17,35 +19,42 @@ from pyspark.sql import functions as F
 from tripspark.session import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """``node, component`` for every node of ``edges`` (columns ``src, dst``);
-    ``component`` is the smallest node id in its connected component.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges ``src > dst`` after a large star."""
+    both = edges.union(edges.select("dst", "src"))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return (both.join(lowest, "src").where("dst > src")
+            .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Edges ``src > dst`` after a small star."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(lowest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.union(lowest).distinct()
+
 
-    Edges are held in both directions plus a self-loop per node, so one
-    join and one aggregation give every node both its current label and the
-    smallest label around it.  Each round ends in a checkpoint to the
-    shared checkpoint folder, which cuts the lineage; the change test then
-    scans the checkpointed labels."""
+def _digest(edges: DataFrame) -> tuple:
+    """Count and hash sum of the edges: equal for equal edge sets."""
+    hashes = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(hashes)).first())
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (columns ``src, dst``);
+    ``component`` is the smallest node id in its connected component.  Edges
+    may repeat, run either way or join a node to itself."""
     ensure_checkpoint_dir(spark)
-    pairs = (edges.select("src", "dst")
-             .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    nodes = pairs.select(F.col("src").alias("dst")).distinct()
-    around = (pairs.where(F.col("src") != F.col("dst"))
-              .union(nodes.select(F.col("dst").alias("src"), "dst")).distinct().checkpoint())
-    labels = around.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = (around.join(labels, around.dst == labels.node).groupBy(around.src).agg(
-            F.min("label").alias("label"),
-            F.min(F.when(around.dst == around.src, F.col("label"))).alias("old")))
-        parent = spread.select(F.col("src").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = (spread.join(parent, spread.label == parent.p_node, "left")
-                  .select(F.col("src").alias("node"), "old",
-                          F.least("label", F.coalesce("p_label", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    edges = edges.select("src", "dst").checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    stars = (edges.where("src <> dst")
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    before = None
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        now = _digest(stars)
+        if now == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+    return (nodes.join(stars.withColumnRenamed("src", "node"), "node", "left")
+            .select("node", F.coalesce("dst", "node").alias("component")))
