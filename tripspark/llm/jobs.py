@@ -95,7 +95,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(seeds, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(listed(seeds), 256).alias("base_sha256"), listed("spans").alias("spans"))
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(seeds), 256).alias("base_sha256"), listed("spans").alias("spans"))
