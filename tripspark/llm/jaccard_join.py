@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm.arrays import binary_column, list_column, offsets_of, text_slices
+from tripspark.llm.arrays import binary_column, bytes_of, list_column, text_slices
 from tripspark.llm.cells import blocks, by_ids, cells
 from tripspark.llm.tables import written
 from tripspark.llm.words import mix, shingle_sets
@@ -59,8 +59,11 @@ def _sets(batches):
 def _signatures(batches):
     """Id, number of shingles, and a 128-bit digest of the set."""
     for ids, hashes, offsets in _sets(batches):
-        sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(salt)))])[offsets] for salt in (1, 2)]
-        digest = [np.diff(s.astype(np.uint64)).view(np.int64) for s in sums]
+        digest = []
+        for salt in (1, 2):
+            sums = np.zeros(len(hashes) + 1, np.uint64)
+            np.cumsum(mix(hashes ^ np.uint64(salt)), out=sums[1:])
+            digest.append(np.diff(sums[offsets]).view(np.int64))
         yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), *map(pa.array, digest)],
                                          ["id", "n", "digest_a", "digest_b"])
 
@@ -99,15 +102,21 @@ def _common_table(spark: SparkSession, shingles: DataFrame):
 
 
 def _points(batches):
-    """Id, number of shingles, shingle counts per group, and the shingle set."""
+    """Id, number of shingles, and their counts per group."""
     for ids, hashes, offsets in _sets(batches):
         sizes = np.diff(offsets)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         group = (hashes >> np.uint64(64 - 8)).astype(np.int64)
         counts = np.bincount(owner * GROUPS + group, minlength=len(sizes) * GROUPS).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes), binary_column(counts.view(np.uint8), np.arange(len(sizes) + 1) * GROUPS * 4),
-             list_column(hashes.view(np.int64), offsets)], ["id", "n", "point", "shingles"])
+            [ids, pa.array(sizes), binary_column(counts.view(np.uint8), np.arange(len(sizes) + 1) * GROUPS * 4)],
+            ["id", "n", "point"])
+
+
+def _shingles(batches):
+    """Id and shingle set."""
+    for ids, hashes, offsets in _sets(batches):
+        yield pa.RecordBatch.from_arrays([ids, list_column(hashes.view(np.int64), offsets)], ["id", "shingles"])
 
 
 def _enough(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -168,13 +177,35 @@ def _cell_pairs(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(x[x != y])), "b": ids.take(pa.array(y[x != y]))})
 
 
-def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` that link."""
-    side = lambda name: points.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
-                                      F.col("shingles").alias(f"set_{name}"))
+def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and points leave a link possible."""
+    sizes = points.select("id", "n")
+    near = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").select("a", "b"))
+    near = by_ids(points.withColumnsRenamed({"id": "a", "n": "n_a", "point": "point_a"}), near, "inner", "a")
+    both = near.join(points.withColumnsRenamed({"id": "b", "n": "n_b", "point": "point_b"}), "b")
+
+    def possible(batches):
+        for batch in batches:
+            a, b = (bytes_of(batch.column(c))[0].view(np.int32).reshape(-1, GROUPS) for c in ("point_a", "point_b"))
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            passed = np.minimum(a, b).sum(axis=1) >= _enough(n_a, n_b)
+            yield batch.select(["a", "b"]).filter(pa.array(passed))
+
+    kind = points.schema["id"].dataType.simpleString()
+    return both.select("a", "b", "n_a", "n_b", "point_a", "point_b").mapInArrow(possible, f"a {kind}, b {kind}")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that link, by the shingle sets of their texts."""
+    kind = texts.schema["id"].dataType.simpleString()
+    pairs = written(pairs, "near-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = written(by_ids(texts, wanted, "left_semi").mapInArrow(_shingles, f"id {kind}, shingles array<long>"), "near-sets")
+    both = (by_ids(sets.withColumnsRenamed({"id": "a", "shingles": "set_a"}), pairs, "inner", "a")
+            .join(sets.withColumnsRenamed({"id": "b", "shingles": "set_b"}), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+    return both.where(100 * shared >= 75 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,12 +228,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = written(cells(single.mapInArrow(_first_shingles(common), rows)), "near-cells")
     wanted = near.select("id").union(near.select("centre")).distinct()
     points = written(by_ids(single, wanted, "left_semi")
-                     .mapInArrow(_points, f"id {kind}, n long, point binary, shingles array<long>"), "near-points")
+                     .mapInArrow(_points, f"id {kind}, n long, point binary"), "near-points")
 
-    links = written(_verified(near.select(F.col("id").alias("a"), F.col("centre").alias("b")), points), "near-links")
-    pairs = (blocks(near, links).join(points.select("id", "n", "point"), "id")
+    links = written(_verified(_bounded(near.toDF("a", "b"), points), single), "near-links")
+    pairs = (blocks(near, links).join(points, "id")
              .groupBy("centre", "left", "right").applyInArrow(_cell_pairs, f"a {kind}, b {kind}"))
-    more = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), points)
+    more = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), single)
     found = connected_components(spark, links.union(more).toDF("src", "dst"))
 
     node = F.coalesce("first", "id")
