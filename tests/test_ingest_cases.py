@@ -44,6 +44,10 @@ THIRD = {
     "array": ("[1, 2]", 0, 2, "not_json"),
     "repeated_key": ('{"region":"a","region":"b","origin_coord":null,"destination_coord":null,'
                      '"datetime":null,"datasource":"x"}', 0, 2, "not_json"),
+    "text_after": (body() + " garbage", 0, 2, "not_json"),
+    "second_object": (body() + body(), 0, 2, "not_json"),
+    "comma_after": (body() + ",", 0, 2, "not_json"),
+    "brace_after": (body() + "}", 0, 2, "not_json"),
     "missing_key": (body(datasource=KeyError), 0, 2, "missing_key"),
     "null_label": (body(region=None), 0, 2, "bad_label"),
     "number_label": (body(region=5), 0, 2, "bad_label"),

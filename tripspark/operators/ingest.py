@@ -60,6 +60,7 @@ def parse_time(text: Column, pattern: str = TIME_PATTERN) -> tuple[Column, Colum
     return F.when(ok, ts), ok
 
 
+END_MARKER = "end of message"
 MESSAGE_STRINGS = "region string, origin_coord string, destination_coord string, datetime string, datasource string"
 
 
@@ -73,8 +74,12 @@ def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
     string values are read in one ``from_json`` pass.  Everything stays in
     generated code."""
     keep = rows.columns
-    v = rows.select("*", F.try_parse_json(F.col(body)).alias("_v"),
-                    F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
+    # The parser ignores text after the first value.  Inside an array, followed
+    # by a marker, a body is the only value exactly if the marker comes second.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]')))
+    v = rows.select("*", listed.alias("_l"), F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
+    alone = F.try_variant_get("_l", "$[1]", "string") == END_MARKER
+    v = v.select("*", F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     v = v.select("*", *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_k_{k}") for k in REQUIRED_KEYS])
     kind = {k: F.schema_of_variant(F.col(f"_k_{k}")) for k in REQUIRED_KEYS}
     is_object = F.col("_v").isNotNull() & F.col(body).rlike(r"^\s*\{")
