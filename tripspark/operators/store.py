@@ -1,10 +1,12 @@
 """The stored trips table and other tables that jobs append to.
 
 A stored table is a Parquet folder with one partition per *load*:
-``<table>/load=<load_id>/``.  A load is written once: if its partition
-already holds a committed write (Spark's ``_SUCCESS`` marker), appending
-the same load again does nothing, so rerunning a job after a stop stores no
-row twice.  Nothing is ever deleted or overwritten.
+``<table>/load=<load_id>/``.  Each attempt to write a load goes to a hidden
+folder of its own, which a single rename publishes under the load's name.
+Readers see a load whole or not at all; after a stop at any point, the rerun
+writes a new attempt; appending a published load again does nothing.  The
+store's file system must rename folders atomically, as HDFS and local disks
+do.  Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -17,15 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripspark import schema
-from tripspark.session import list_dir_names, path_exists
+from tripspark.session import list_dir_names, path_exists, publish_folder
 
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
-class PartialLoadError(RuntimeError):
-    """A load partition exists but its write never committed."""
-
-
 def load_path(table: str, load_id: str) -> str:
     if not _LOAD_ID.match(load_id):
         raise ValueError(f"load id {load_id!r} must be letters, digits, '.', '_' or '-'")
@@ -33,20 +31,18 @@ def load_path(table: str, load_id: str) -> str:
 
 
 def load_committed(spark: SparkSession, table: str, load_id: str) -> bool:
-    return path_exists(spark, load_path(table, load_id) + "/_SUCCESS")
+    return path_exists(spark, load_path(table, load_id))
 
 
 def append_load(spark: SparkSession, rows: DataFrame, table: str, load_id: str) -> bool:
     """Write ``rows`` as load ``load_id`` of ``table`` unless that load is
-    already committed.  Returns True if this call wrote it."""
+    already committed.  Returns True if this call published it."""
     target = load_path(table, load_id)
     if load_committed(spark, table, load_id):
         return False
-    visible = [n for n in list_dir_names(spark, target) if not n.startswith(("_", "."))]
-    if visible:
-        raise PartialLoadError(f"{target} holds files from a write that did not commit")
-    rows.write.mode("append").parquet(target)
-    return True
+    attempt = f"{table.rstrip('/')}/_attempts/{load_id}-{uuid.uuid4().hex}"
+    rows.write.parquet(attempt)
+    return publish_folder(spark, attempt, target)
 
 
 def read_loads(spark: SparkSession, table: str, struct: StructType,

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.tripspark.store"
@@ -57,6 +58,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def publish_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename the folder ``source`` to ``target`` in one step.  False, with
+    nothing moved, if another run has published ``target`` meanwhile."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    files = hadoop.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(old, new, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError:
+        if path_exists(spark, target):
+            return False
+        raise
+    return True
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it is absent)."""
     fs, jpath = _hadoop_fs(spark, path)
