@@ -31,7 +31,9 @@ _NONE = np.iinfo(np.int64).max
 #: Byte positions that one group of pieces may hold; wider pieces run alone.
 _GROUP = 1 << 16
 #: Encoded pieces that a worker remembers from batch to batch before it starts afresh.
-_REMEMBERED = 800_000
+_REMEMBERED = 200_000
+#: Text bytes encoded at a time.  Workers outlive a job, so this and the above bound what later jobs find in use.
+_SLICE = 1 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -157,7 +159,7 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     ``decoded``, also the bytes that these ids decode to.  ``ranks``: a
     ``.tiktoken`` rank file that every executor can open."""
     def run(batches):
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", _SLICE):
             bpe = _bpe(ranks)
             ids, offsets = bpe.encode(part.column("text").to_pylist())
             columns = [part.column("id"), list_column(ids, offsets)]
