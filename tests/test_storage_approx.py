@@ -7,6 +7,7 @@ from tripspark.plans import approx as A
 from tripspark.plans import ingest as I
 from tripspark.plans import reports as P
 from tripspark.plans import storage as S
+from tripspark.sources import read_saved_envelopes
 
 
 def test_truncate_leaves_empty_table(spark):
@@ -51,6 +52,22 @@ def test_merge_in_two_loads(spark, tmp_path):
     assert_rows_equal([tuple(r) for r in merged], duck_rows(data_dir, P.WEEKLY_TRIPS_PER_REGION_SQL))
 
 
+def test_merge_of_half_a_day_and_then_the_whole(spark, tmp_path):
+    data_dir = sf_dir("sf0.01")
+    table = str(tmp_path / "counts")
+    trips = P.read_trips(spark, data_dir)
+    S.merge_weekly_counts(spark, trips.where("hour(ingested_at) < 12"), table)
+    S.merge_weekly_counts(spark, trips, table)
+    merged = S.merge_weekly_counts(spark, trips.where("hour(ingested_at) >= 12"), table).collect()
+    assert_rows_equal([tuple(r) for r in merged], duck_rows(data_dir, P.WEEKLY_TRIPS_PER_REGION_SQL))
+
+
+def test_unreadable_delivery_is_named(spark, tmp_path):
+    (tmp_path / "cut.json").write_text('{"Records": [{"messageId": "made up for this test"')
+    with pytest.raises(Exception, match="not a saved delivery: cut.json"):
+        read_saved_envelopes(spark, str(tmp_path)).collect()
+
+
 def test_quantiles_within_rank_error(spark):
     data_dir = sf_dir("sf0.01")
     lengths = {}

@@ -76,7 +76,8 @@ def _marks_table(table: str) -> str:
     return f"{table.rstrip('/')}/_id_marks"
 
 
-def _load_names(spark: SparkSession, table: str) -> set[str]:
+def load_names(spark: SparkSession, table: str) -> set[str]:
+    """The published loads of ``table``."""
     return {n.split("=", 1)[1] for n in list_dir_names(spark, table) if n.startswith("load=")}
 
 
@@ -91,7 +92,7 @@ def id_high_water(spark: SparkSession, table: str) -> int:
     marks rather than a scan of every id.  A load committed without its
     mark (a stop between the two writes) is marked first."""
     marks = _marks_table(table)
-    for load in sorted(_load_names(spark, table) - _load_names(spark, marks)):
+    for load in sorted(load_names(spark, table) - load_names(spark, marks)):
         if load_committed(spark, table, load):
             _mark_load(spark, table, load)
     return max_id(read_loads(spark, marks, MARKS).withColumnRenamed("max_id", "id"))

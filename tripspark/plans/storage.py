@@ -13,10 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripspark import schema
 from tripspark.functions.timeparts import week_start
-from tripspark.session import new_run_dir, path_exists
+from tripspark.operators.store import append_load, load_names, read_loads
+from tripspark.session import new_run_dir
 from tripspark.sources import read_trips
 
 RESET_MODES = ("create_if_absent", "recreate", "truncate")
@@ -109,36 +111,41 @@ def cluster_trips_by_location(spark: SparkSession, data_dir: str, by: str = "ori
     return cluster_table_by_location(spark, name, store, by).select(*schema.TRIP_COLUMNS)
 
 
-COUNTS = "load string, region string, week_start timestamp_ntz, trips bigint"
+WEEKLY_COUNTS = StructType().add("region", "string").add("week_start", "timestamp_ntz").add("trips", "long")
+DAY_COUNTS = StructType([*WEEKLY_COUNTS.fields]).add("day", "date").add("day_trips", "long")
 
 
 def merge_weekly_counts(spark: SparkSession, trips: DataFrame, table: str) -> DataFrame:
-    """Fold trips into a stored table of weekly counts per region.
-
-    Trips arrive in loads, one per calendar date of ``ingested_at``.  The
-    table keeps each load's counts per (region, week_start), tagged with the
-    load; a load already in the table is skipped (an anti-join on the small
-    set of merged load names), so rerunning a load changes nothing, and all
-    pending loads are appended by one job.  The current counts are the sums
-    over loads: existing (region, week) rows grow, new ones appear, and late
-    trips update old weeks."""
-    deltas = (trips.where(F.col("datetime").isNotNull())
-              .select(F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd").alias("load"), "region",
-                      week_start("datetime").alias("week_start"))
-              .groupBy("load", "region", "week_start").agg(F.count(F.lit(1)).alias("trips")))
-    if path_exists(spark, table):
-        merged = spark.read.schema(COUNTS).parquet(table).select("load").distinct()
-        deltas = deltas.join(merged, "load", "left_anti")
-    deltas.select("load", "region", "week_start", "trips").write.mode("append").parquet(table)
+    """Merge trips into a stored table of weekly counts per region.
+
+    Trips count by the calendar date of ``ingested_at``.  ``<table>/days``
+    keeps each date's counts; where a date comes again with more trips than
+    before, the fuller counts replace the earlier ones, and otherwise nothing
+    changes.  ``<table>/weekly`` then gets a new version of the merged table,
+    one row per region and week.  Both are published whole, so a run that was
+    stopped can simply be repeated.  One merge may run at a time."""
+    counts = (trips.where(F.col("datetime").isNotNull())
+              .groupBy(F.to_date("ingested_at").alias("day"), "region", week_start("datetime").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    days = f"{table}/days"
+    known = read_loads(spark, days, DAY_COUNTS).groupBy("day").agg(F.max("day_trips").alias("known"))
+    fuller = (counts.groupBy("day").agg(F.sum("trips").alias("day_trips")).join(known, "day", "left")
+              .where("known is null or day_trips > known").drop("known"))
+    version = f"{len(load_names(spark, days)):09d}"
+    append_load(spark, counts.join(fuller, "day").select(*DAY_COUNTS.fieldNames()), days, version)
+
+    stored = read_loads(spark, days, DAY_COUNTS)
+    newest = stored.groupBy("day").agg(F.max("day_trips").alias("day_trips"))
+    weekly = (stored.join(newest, ["day", "day_trips"]).groupBy("region", "week_start")
+              .agg(F.sum("trips").alias("trips")))
+    append_load(spark, weekly, f"{table}/weekly", version)
     return weekly_counts_table(spark, table)
 
 
 def weekly_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current weekly counts per region of a merged counts table."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "region string, week_start timestamp_ntz, trips bigint")
-    stored = spark.read.schema(COUNTS).parquet(table)
-    return stored.groupBy("region", "week_start").agg(F.sum("trips").cast("bigint").alias("trips"))
+    """The newest version of a merged table of weekly counts."""
+    versions = load_names(spark, f"{table}/weekly")
+    return read_loads(spark, f"{table}/weekly", WEEKLY_COUNTS, [max(versions)] if versions else [])
 
 
 def merge_weekly_region_counts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Read ``<envelope_id>.json`` files into the envelope layout.
 
     ``envelope_id`` is the file name without its extension and
-    ``received_at`` the file's modification time.
+    ``received_at`` the file's modification time.  A file that isn't JSON or
+    has no list of records raises an error that names it.
     """
     raw = (spark.read.schema(schema.SAVED_ENVELOPE)
            .option("multiLine", True)
@@ -44,10 +45,11 @@ def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
             r["awsRegion"].alias("aws_region"),
         )
 
+    unreadable = F.raise_error(F.concat(F.lit("not a saved delivery: "), "file_name")).cast(raw.schema["Records"].dataType)
     return raw.select(
         F.regexp_replace("file_name", r"\.json$", "").alias("envelope_id"),
         F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.transform(F.coalesce("Records", F.array()), to_record).alias("records"),
+        F.transform(F.coalesce("Records", unreadable), to_record).alias("records"),
     )
 
 
