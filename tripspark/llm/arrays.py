@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes that one step works on; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+#: Text bytes that one step works on; bounds a task's memory whatever the batch size, and
+#: with it what an idle worker still holds while later jobs run.
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

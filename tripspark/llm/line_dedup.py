@@ -86,10 +86,9 @@ def segment_keys(lines: list[str], edits: int = EDITS) -> tuple[np.ndarray, np.n
     sizes = np.array([len(x) for x in lines], np.int64)
     starts = offsets_of(sizes)[:-1]
     data = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    bits = max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, bits)[:len(data)], out=sums[1:])
-    inverse = powers(pow(_BASE, -1, 1 << 64), bits)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    inverse = powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
     keys, owners = [], []
     own = [(0, segment, 0) for segment in range(edits + 1)]
     for shorter, segment, shift in dict.fromkeys(own + _probes(edits)):
@@ -111,11 +110,9 @@ def _numbers(lines: list[str]) -> np.ndarray:
     """A 64-bit number for the content of each line; 0 for short ones."""
     data, offsets = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32), offsets_of(
         np.array([len(x) for x in lines], np.int64))
-    bits = max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(data.astype(np.uint64) + np.uint64(7)) * powers(_BASE, bits)[:len(data)], out=sums[1:])
-    content = mix((sums[offsets[1:]] - sums[offsets[:-1]]) * powers(pow(_BASE, -1, 1 << 64), bits)[
-        np.minimum(offsets[:-1], (1 << bits) - 1)])
+    np.cumsum(mix(data.astype(np.uint64) + np.uint64(7)) * powers(_BASE, len(data)), out=sums[1:])
+    content = mix((sums[offsets[1:]] - sums[offsets[:-1]]) * powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[offsets[:-1]])
     content[np.diff(offsets) < SHORTEST] = 0
     return content.view(np.int64)
 

@@ -167,7 +167,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", segment_bytes: int = 2 * SLICE_BYTES) -> None:
+                      text_col: str = "text", segment_bytes: int = 8 * SLICE_BYTES) -> None:
     """Encode ``docs`` with the ``tokenizer`` file, ``end_id`` after each
     document, and write the segments below the new folder ``path``.  A segment
     covers about ``segment_bytes`` of text.  Documents are dealt by ranges of

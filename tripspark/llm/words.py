@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from tripspark.llm.arrays import bytes_of, offsets_of
+from tripspark.llm.arrays import SLICE_BYTES, bytes_of, offsets_of
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -22,14 +22,21 @@ _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-@cache
-def powers(base: int, bits: int) -> np.ndarray:
-    """The first ``2**bits`` powers of ``base`` modulo 2**64."""
-    powers = np.full(1 << bits, np.uint64(base))
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, np.uint64(base))
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
 
+_kept_powers = cache(_powers)
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` modulo 2**64.  Those that a usual
+    slice of texts needs are kept, those for longer texts aren't."""
+    return _kept_powers(base, SLICE_BYTES + 1)[:count] if count <= SLICE_BYTES + 1 else _powers(base, count)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit numbers."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -51,10 +58,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[:-1] &= ~inside[1:]
     last[cuts[1:] - 1] = inside[cuts[1:] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    bits = max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, bits)[:len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 1 << 64), bits)[starts]
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 1 << 64), len(data))[starts]
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
@@ -63,7 +69,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     end, and each text's offset among them.  A text with fewer words has its
     whole word sequence as the one shingle, one without words has none."""
     words, offsets = word_hashes(texts)
-    weights = powers(_BASE, 20)[1:size + 1]
+    weights = powers(_BASE, size + 1)[1:]
     padded = np.concatenate([words, np.zeros(size - 1, np.uint64)])
     sums = sum((padded[k:k + len(words)] * weights[k] for k in range(size)), np.zeros(len(words), np.uint64))
     sets = []
