@@ -157,7 +157,13 @@ def test_lines_within_two_edits_are_dropped(spark):
     rows = [(3, f"{line}\nshort\nshort"), (1, f"another line that has nothing near it\n{line.replace('quick', 'quack')}"),
             (2, f"  {line.replace('fox ', 'fx ')}s"), (4, line.replace("brown", "green")), (5, None), (6, "")]
     found = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.dropped for r in found} == {1: [], 2: [0], 3: [0], 4: [], 5: [], 6: []}
+    assert {r.doc_id: r.dropped for r in found} == {1: [], 2: [0], 3: [0, 2], 4: [], 5: [], 6: []}
+
+
+def test_short_lines_are_dropped_as_exact_repeats_only(spark):
+    rows = [(1, "Home\n\nAbout us\nx"), (2, "Hope\n Home \n\nx"), (3, "About us\nAbout us.\nHome"), (None, "x\ny")]
+    found = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped for r in found} == {1: [], 2: [1, 3], 3: [0, 2], None: [0]}
 
 
 def test_rules_keep_good_documents_and_count_exactly(docs, rows, labels, monkeypatch):

@@ -13,7 +13,8 @@ Near-duplicate lines form classes (connected by such links).  Of each class
 the first line stays, by document id and place.
 
 Defined results: lines are compared without white space around them; lines
-under ``SHORTEST`` characters are left alone, repeated or not; null and empty
+under ``SHORTEST`` characters are dropped only as exact repeats, since two
+edits can turn one short line into an unrelated one; null and empty
 texts have no lines to drop; rows with equal or null ids are read as one
 document each, null ids last; other columns are left out.
 """
@@ -107,21 +108,21 @@ def _lines(text: str) -> list[str]:
 
 
 def _numbers(lines: list[str]) -> np.ndarray:
-    """A 64-bit number for the content of each line; 0 for short ones."""
+    """A 64-bit number for the content of each line; 0 for empty ones."""
     data, offsets = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32), offsets_of(
         np.array([len(x) for x in lines], np.int64))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(data.astype(np.uint64) + np.uint64(7)) * powers(_BASE, len(data)), out=sums[1:])
     content = mix((sums[offsets[1:]] - sums[offsets[:-1]]) * powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[offsets[:-1]])
-    content[np.diff(offsets) < SHORTEST] = 0
+    content[np.diff(offsets) == 0] = 0
     return content.view(np.int64)
 
 
 def _distinct_lines(part: pa.RecordBatch, seen: set[int]) -> tuple[list[str], list[int]]:
     """The long lines of a batch that aren't in ``seen``, and their numbers."""
-    lines = [line for text in part.column("text").to_pylist() for line in _lines(text)]
+    lines = [line for text in part.column("text").to_pylist() for line in _lines(text) if len(line) >= SHORTEST]
     new = {number: line for line, number in zip(lines, _numbers(lines).tolist(), strict=True)
-           if number and number not in seen}
+           if number not in seen}
     return list(new.values()), list(new)
 
 
