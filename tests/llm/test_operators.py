@@ -223,6 +223,28 @@ def test_context_finds_unseen_identifiers(spark):
     assert found[5001] == [] and found[5002] == []
 
 
+def test_context_finds_numbers_written_in_groups(spark):
+    # All numbers are made up for the test.
+    rows = [(i, f"Please charge card number 4{i:03} 0000 0000 00{i % 100:02} now, or call my phone +1 (555) 010-{i:04} then")
+            for i in range(400)]
+    rows = [(i, t) for i, t in rows if len(personal_data.fixed_forms(t)) == 2]
+    rows += [(5000, "Please charge card number 4111 1111 1111 1112 now"), (5001, "or call my phone (555) 010-9999 then"),
+             (5002, "one of the parts 4111 2222 3333 4445 here")]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.kind, s.seed, s.start, s.end) for s in found[5000]] == [("card", False, 26, 45)]
+    assert [(s.kind, s.seed, s.start, s.end) for s in found[5001]] == [("phone", False, 17, 31)]
+    assert found[5002] == []
+
+
+@pytest.mark.parametrize("text, values", [  # made-up numbers
+    ("card 4111 1111-1111 1112, 2027", ["4111 1111-1111 1112"]), ("4111 1111 1111 1112 4222 2222 2222 2223", ["4111 1111 1111 1112", "4222 2222 2222 2223"]),
+    ("(555) 010-9999.", ["(555) 010-9999"]), ("(see 555.010.9999)", ["555.010.9999"]), ("0049 (0)171 1234567", ["0049 (0)171 1234567"]),
+    ("5550109999 24 hours", ["5550109999"]), ("12 4111111111111112 27", ["4111111111111112"]), ("1234567 10.0.0.1 89", ["1234567"]),
+    ("12 men. 34 women, 5 dogs", []), ("user@host 12 345", ["user@host", "12 345"]), ("4000-12X4-99 1", ["4000-12x4-99"])])
+def test_candidates_are_whole_numbers(text, values):
+    assert [m["value"] for m in personal_data.mentions(text) if m["kind"] is None] == values
+
+
 @pytest.mark.parametrize("text, spans", [
     ("a.b@mail.example.org, x@y", [(0, "email", 20)]), ("at 1.2.3.256 or 10.0.0.1.", [(16, "ip", 24)]),
     ("4111 1111-1111 1111", [(0, "card", 19)]), ("+1 (555) 010-9999 and +12", [(0, "phone", 17)]), ("@@a@b.c", [(2, "email", 7)])])

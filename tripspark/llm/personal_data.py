@@ -6,6 +6,8 @@ identifiers of other forms (a card number with a wrong digit, an account name
 without a domain) by what stands before them:
 
 - Every other word with at least ``DIGITS`` digits or an ``@`` is a candidate.
+  Words of digits, hyphens, dots and brackets that follow each other on a line
+  are one number, written in groups: ``4111 1111 1111 1112``, ``(555) 010-9999``.
 - A *pattern* is the two words before a mention.  Its score for a kind is the
   lower confidence limit of the share of its mentions that are known instances
   of that kind, so patterns of few mentions score low.
@@ -35,6 +37,8 @@ from tripspark.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
 DIGITS, SURE, ROUNDS = 5, 0.8, 3
+#: Most digits of a card and of a phone number, and those from which a word isn't just a group of a number.
+CARD_DIGITS, PHONE_DIGITS, WHOLE = 19, 15, 10
 #: Characters before a mention in which its two context words are sought.
 _CONTEXT = 80
 
@@ -46,6 +50,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _TRIM = ".,;:!?\"'()[]{}<>"
+_GROUP = re.compile(r"\+?[0-9][0-9().-]*")
+_GAP = re.compile(r"[ ()-]{1,3}")
 
 
 def luhn(digits: str) -> bool:
@@ -76,9 +82,9 @@ def fixed_forms(text: str) -> list[tuple[int, str, int]]:
               if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and luhn(digits):
+        if 12 <= len(digits) <= CARD_DIGITS and luhn(digits):
             spans.append((m.start(), 2, m.end()))
-    spans += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
+    spans += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= PHONE_DIGITS]
     return [(a, KINDS[k], b) for a, k, b in sorted(spans)]
 
 
@@ -88,29 +94,47 @@ def _before(text: str, start: int) -> str | None:
     return " ".join(words).lower() if len(words) == 2 else None
 
 
+def _with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the brackets at its ends whose partners are inside it."""
+    more = text.count("(", start, end) - text.count(")", start, end)
+    return start - (more < 0 and text[start - 1:start] == "("), end + (more > 0 and text[end:end + 1] == ")")
+
+
+def _candidates(text: str, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of the candidates outside the sorted spans ``covered``."""
+    found, i, reach = [], 0, 0
+    last = total = 0  # digits of the word before, if it's a group of a number, and of that number so far
+    for word in re.finditer(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*+", text):
+        value = word[0].strip(_TRIM)
+        start = word.end() - len(word[0].lstrip(_TRIM))
+        end = start + len(value)
+        while i < len(covered) and covered[i][0] < end:
+            reach = max(reach, covered[i][1])
+            i += 1
+        if start < reach:  # inside or across a fixed form
+            last = 0
+            continue
+        digits, group = sum(c.isdigit() for c in value), _GROUP.fullmatch(value)
+        if (0 < last < WHOLE and group and value[0] != "+" and _GAP.fullmatch(text, found[-1][1], start)
+                and total + digits <= (PHONE_DIGITS if digits >= WHOLE else CARD_DIGITS)):
+            total += digits
+            found[-1] = found[-1][0], end, total >= DIGITS
+        else:
+            total = digits
+            found.append((start, end, digits >= DIGITS or "@" in value[1:-1]))
+        last = digits if group else 0
+    return [_with_brackets(text, a, b) for a, b, enough in found if enough]
+
+
 def mentions(text: str) -> list[dict]:
     """The fixed forms, and the candidates (without a kind) outside them."""
     if not re.search("[0-9@]", text):
         return []
     spans = fixed_forms(text)
-    covered = sorted((a, b) for a, _, b in spans)
-    for word in re.finditer(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*+", text) if len(text) else ():
-        value = word[0].rstrip(_TRIM)
-        start = word.end() - len(word[0].lstrip(_TRIM))
-        end = word.start() + len(value)
-        if start < end and (sum(c.isdigit() for c in value) >= DIGITS or "@" in value[1:-1]):
-            spans.append((start, None, end))
-    out, i = [], 0
+    spans += [(a, None, b) for a, b in _candidates(text, sorted((a, b) for a, _, b in spans))]
     spans.sort(key=lambda s: (s[0], s[1] is None, KINDS.index(s[1]) if s[1] else 0))
-    reach = 0
-    for start, kind, end in spans:
-        while i < len(covered) and covered[i][0] < end:
-            reach = max(reach, covered[i][1])
-            i += 1
-        if kind is None and start < reach:
-            continue  # inside or across a fixed form
-        out.append({"start": start, "end": end, "kind": kind, "value": text[start:end].lower(), "context": _before(text, start)})
-    return out
+    return [{"start": start, "end": end, "kind": kind, "value": text[start:end].lower(), "context": _before(text, start)}
+            for start, kind, end in spans]
 
 
 def _accepted(found: DataFrame) -> DataFrame:
