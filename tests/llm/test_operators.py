@@ -208,6 +208,26 @@ def test_classifier_finds_held_out_junk(spark):
     assert all(r.kept for r in quality_classifier.classify(docs, labels.limit(0)).collect())
 
 
+def test_every_unlabelled_document_takes_part_in_training(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    good = np.arange(30_400) % 2
+    views = [rng.normal(2.5 * good[:, None] - 1.25, 1, (len(good), n)).astype(np.float32) for n in (4, 3)]
+    known, rest = [x[:400] for x in views], [x[400:] for x in views]
+    table = spark.createDataFrame([(a, b) for a, b in zip(*(x.tolist() for x in rest), strict=True)],
+                                  "content array<float>, metadata array<float>").repartition(3)
+    judges = [quality_classifier.fit(x, good[:400]) for x in known]
+    found = quality_classifier.fit_all([(x, good[:400]) for x in known],
+                                       lambda w: quality_classifier.pseudo_sums(table, judges, w), judges)
+    limit = np.log(quality_classifier.SURE / (1 - quality_classifier.SURE))
+    for v in (0, 1):
+        odds = quality_classifier.log_odds(rest[1 - v], judges[1 - v])
+        sure = np.abs(odds) >= limit
+        assert sure.sum() > 20_000
+        plain = quality_classifier.fit(np.concatenate([known[v], rest[v][sure]]), np.concatenate([good[:400], odds[sure] > 0]))
+        assert found[v] == pytest.approx(plain, abs=1e-5)
+
+
 def test_context_finds_unseen_identifiers(spark):
     rows = [(i, f"Please charge card number 4{i:03}0000 0000 00{i:02} now") for i in range(100)]  # one in ten passes the check
     known = [(a, b) for a, b in rows if personal_data.fixed_forms(b)]

@@ -4,13 +4,14 @@ Two views describe a document: its *content* (how often a character of one
 kind follows one of another kind, and how varied its words are) and its
 *metadata* (language, source, length, missing fields).  Each view has its own
 logistic regression.  They start from the labelled documents; then, round by
-round, each labels the documents of an unlabelled pool of which it is sure and
-hands them to the other.  Both are calibrated on labelled documents kept
-aside, and a document's score adds their evidence: the sum of the log odds
-less the log odds of the base rate.  All documents are scored.
+round, each labels the unlabelled documents of which it is sure and hands them
+to the other.  Both are calibrated on labelled documents kept aside, and a
+document's score adds their evidence: the sum of the log odds less the log odds
+of the base rate.  All documents are scored.
 
-Fitting uses at most ``LABELLED`` labelled and ``POOL`` unlabelled documents,
-chosen by a hash of their ids, however large the tables are.
+Fitting uses at most ``LABELLED`` labelled documents, chosen by a hash of their
+ids, and all unlabelled ones.  The latter stay in Spark: tasks sum their part of
+each Newton step, so only the sums, of a fixed size, reach the driver.
 
 Defined results: a null text is scored as an empty one; rows with equal or
 null ids are scored one by one; without labels of both kinds nothing can be
@@ -21,6 +22,7 @@ left out.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,14 @@ from tripspark.llm.arrays import bytes_of, list_column, text_slices
 from tripspark.llm.tables import written
 from tripspark.llm.words import word_hashes
 
-LABELLED, POOL, ROUNDS = 20_000, 20_000, 3
+LABELLED, ROUNDS = 20_000, 3
 #: A view is sure of a label from this probability on.
 SURE = 0.98
 #: Slots for the hashed values of each metadata field.
 SLOTS = 32
 #: Documents with at least this probability of being good are kept.
 KEEP = 0.5
+VIEWS = ("content", "metadata")
 
 
 def _kinds() -> np.ndarray:
@@ -84,41 +87,86 @@ def metadata_view(fields: list[pa.Array], lengths: pa.Array) -> np.ndarray:
     return out
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A row per list of the column; all lists have one length."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _sums(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian of the log likelihood at ``w``, as one matrix whose
+    first row is the gradient."""
+    x = np.column_stack([x, np.ones(len(x))]).astype(float)
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return np.vstack([x.T @ (y - p), (x * (p * (1 - p) + 1e-9)[:, None]).T @ x])
+
+
+def _step(sums: np.ndarray, w: np.ndarray, ridge: float) -> np.ndarray:
+    """Newton's step from ``w`` under a ridge penalty that spares the intercept."""
+    penalty = np.append(np.full(len(w) - 1, ridge), 1e-6)
+    return np.linalg.solve(sums[1:] + np.diag(penalty), sums[0] - penalty * w)
+
+
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights (the last is the intercept) of a ridge logistic regression, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
-    penalty = np.full(x.shape[1], ridge)
-    penalty[-1] = 1e-6
-    w = np.zeros(x.shape[1])
+    return fit_all([(x, y)], lambda weights: [0.0], [np.zeros(x.shape[1] + 1)], ridge)[0]
+
+
+def fit_all(known: list[tuple[np.ndarray, np.ndarray]], more: Callable[[list[np.ndarray]], list[np.ndarray]],
+            weights: list[np.ndarray], ridge: float = 1.0) -> list[np.ndarray]:
+    """Several regressions at once, from ``weights`` on.  ``more``: gives, at
+    some weights, the sums over the rows that aren't among the ``known``."""
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
-        w += step * min(1, 5 / max(np.abs(step).max(), 1e-9))
-        if np.abs(step).max() < 1e-6:
+        steps = [_step(_sums(x, y, w) + rest, w, ridge)
+                 for (x, y), rest, w in zip(known, more(weights), weights, strict=True)]
+        sizes = [np.abs(step).max() for step in steps]
+        weights = [w + step * min(1, 5 / max(size, 1e-9)) for w, step, size in zip(weights, steps, sizes, strict=True)]
+        if max(sizes) < 1e-6:
             break
-    return w
+    return weights
 
 
 def log_odds(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], rounds: int = ROUNDS) -> list[np.ndarray]:
-    """Calibrated weights per view.  ``views`` and ``pool``: the labelled and
-    the unlabelled documents, a matrix per view."""
-    aside = np.arange(len(good)) % 4 == 3
+def pseudo_sums(rows: DataFrame, judges: list[np.ndarray], weights: list[np.ndarray]) -> list[np.ndarray]:
+    """For each view, the sums at its ``weights`` over the unlabelled documents
+    that the other view, with its weights in ``judges``, is sure of."""
     limit = np.log(SURE / (1 - SURE))
-    given = [(x[:0], good[:0]) for x in views]  # what the other view has labelled
-    for _ in range(rounds + 1):
-        weights = []
-        for x, (more, labels) in zip(views, given, strict=True):
-            w = fit(np.concatenate([x[~aside], more]), np.concatenate([good[~aside], labels]))
-            a, b = fit(log_odds(x[aside], w)[:, None], good[aside], 1e-3)
-            weights.append(np.append(w[:-1] * a, w[-1] * a + b))
-        odds = [log_odds(x, w) for x, w in zip(pool, weights, strict=True)]
-        given = [(pool[v][sure], (odds[1 - v][sure] > 0).astype(float))
-                 for v in (0, 1) for sure in [np.abs(odds[1 - v]) >= limit]]
-    return weights
+
+    def run(batches):
+        total = [np.zeros((len(w) + 1, len(w))) for w in weights]
+        for batch in filter(len, batches):
+            views = [_matrix(batch.column(v)) for v in VIEWS]
+            odds = [log_odds(x, w) for x, w in zip(views, judges, strict=True)]
+            for v, x in enumerate(views):
+                sure = np.abs(odds[1 - v]) >= limit
+                total[v] += _sums(x[sure], odds[1 - v][sure] > 0, weights[v])
+        flat = np.concatenate([t.ravel() for t in total])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat)], ["place", "value"])
+
+    found = rows.select(*VIEWS).mapInArrow(run, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    ends = np.cumsum([(len(w) + 1) * len(w) for w in weights])
+    flat = np.zeros(ends[-1])
+    flat[found.column("place").to_numpy()] = found.column("value").to_numpy()
+    return [part.reshape(-1, len(w)) for part, w in zip(np.split(flat, ends[:-1]), weights, strict=True)]
+
+
+def co_train(views: list[np.ndarray], good: np.ndarray, unlabelled: DataFrame, rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Calibrated weights per view.  ``views``: the labelled documents, a matrix
+    per view; ``unlabelled``: the others, a column per view."""
+    aside = np.arange(len(good)) % 4 == 3
+    known = [(x[~aside], good[~aside]) for x in views]
+
+    def calibrated(weights):
+        scales = [fit(log_odds(x[aside], w)[:, None], good[aside], 1e-3) for x, w in zip(views, weights, strict=True)]
+        return [np.append(w[:-1] * a, w[-1] * a + b) for w, (a, b) in zip(weights, scales, strict=True)]
+
+    weights = [fit(x, y) for x, y in known]
+    for _ in range(rounds):
+        judges = calibrated(weights)
+        weights = fit_all(known, lambda w, judges=judges: pseudo_sums(unlabelled, judges, w), weights)
+    return calibrated(weights)
 
 
 def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -140,20 +188,17 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
                    .mapInArrow(run, f"id {kind}, content array<float>, metadata array<float>"), "quality-views")
 
     labels = labels.where("good is not null and id is not null").groupBy("id").agg(F.min("good").alias("good"))
-    chosen = lambda rows, n: rows.orderBy(F.xxhash64("id"), "id").limit(n).toArrow()
-    known = chosen(seen.join(labels, "id"), LABELLED)
+    known = seen.join(labels, "id").orderBy(F.xxhash64("id"), "id").limit(LABELLED).toArrow()
     good = known.column("good").to_numpy().astype(float)
     if min((good == 1).sum(), (good == 0).sum()) < 8:
         return seen.select(F.col("id").alias(id_col), F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
-    matrices = lambda rows: [np.stack(rows.column(v).to_numpy()) if rows.num_rows else np.zeros((0, len(known.column(v)[0])))
-                             for v in ("content", "metadata")]
-    weights = co_train(matrices(known), good, matrices(chosen(seen.join(labels, "id", "left_anti"), POOL)))
+    weights = co_train([np.stack(known.column(v).to_numpy()) for v in VIEWS], good,
+                       written(seen.join(labels, "id", "left_anti").select(*VIEWS), "quality-unlabelled"))
     base = np.log(good.mean() / (1 - good.mean()))
 
     def score(batches):
-        for batch in batches:
-            odds = sum(log_odds(batch.column(v).flatten().to_numpy().reshape(batch.num_rows, -1), w)
-                       for v, w in zip(("content", "metadata"), weights, strict=True)) - base
+        for batch in filter(len, batches):
+            odds = sum(log_odds(_matrix(batch.column(v)), w) for v, w in zip(VIEWS, weights, strict=True)) - base
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-odds)))], ["id", "score"])
 
     return (seen.mapInArrow(score, f"id {kind}, score double")
