@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripspark.llm import (byte_bpe, exact_dedup, jaccard_join, line_dedup, mixing, personal_data, quality_classifier,
-                           quality_rules, token_counts, token_files)
-from tripspark.llm.tables import read_table
+from tripspark.llm import (byte_bpe, collocations, exact_dedup, jaccard_join, line_dedup, mixing, personal_data, quality_classifier,
+                           quality_rules, token_counts, token_files, web_archives)
+from tripspark.llm.cells import by_ids
+from tripspark.llm.tables import read_table, written
 from tripspark.session import new_run_dir
 
 #: Token that ends a document in token files.
@@ -100,3 +101,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(seeds), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the folder's ``pages`` as web archives and reads them back: per
+    page, its content's length and SHA-256, and the page that it repeats."""
+    pages, path = read_table(spark, data_dir, "pages"), new_run_dir(spark, "web-archives")
+    web_archives.write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    found = written(web_archives.read_archives(spark, path).select(
+        F.col("id").cast(kind).alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"), "payload_digest",
+        "record_type", F.col("refers_to").cast(kind).alias("refers_to")), "archived-pages")
+    # A revisit's content is that of the response it refers to.
+    repeated = found.select("refers_to").distinct().dropna()
+    lengths = by_ids(found.where("record_type = 'response'").withColumn("refers_to", F.col("page_id")), repeated, "left_semi", "refers_to")
+    lengths = lengths.groupBy("refers_to", "payload_digest").agg(F.first("own_bytes").alias("first_bytes"))
+    return by_ids(found, written(lengths, "archived-lengths"), "left", ["refers_to", "payload_digest"]).select(
+        "page_id", F.coalesce("own_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases that occur far more often than their parts would let expect."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
