@@ -8,12 +8,10 @@ occur at least ``LEAST`` times, length by length:
    phrases, each of which is broadcast in turn.  All positions of a text move
    through a trie together, and the final states are counted per task, then
    summed.
-3. The same pass gathers candidates that are a word longer.  A phrase can only
-   be frequent if its first and its last words are, and if some stretch of text
-   holds its share of the occurrences.  So a task passes on only those that
-   reach their stretch's share.  What the other stretches may hold at most is
-   added to the sum, which therefore never falls below the true count: no
-   frequent phrase is missed, and few others get into the next tries.
+3. The same pass gathers the candidates that are a word longer: what follows a
+   frequent phrase so that its last words are frequent too.  A task counts them
+   within long stretches of text before it passes them on, and those that are
+   rare in sum never get into a trie.
 
 A phrase's score compares its count with that expected of its parts, for the
 cut into two parts that explains it best.
@@ -113,10 +111,10 @@ def _stretches(batches):
         yield np.append(np.concatenate(held), np.uint64(0))
 
 
-def _through(shared, least: int, total: int, extend: bool, whole: bool, spare: bool):
-    """A task that counts the phrases of a broadcast trie (``key, null, count``) and gathers what may be frequent
-    with the next word (``key, next, count``, less what any stretch may hold unsaid).  ``whole``: the trie has all
-    candidates of its length.  ``spare``: tell what the stretches may hold unsaid (``null, null, count``)."""
+def _through(shared, extend: bool, whole: bool):
+    """A task that counts the phrases of a broadcast trie (``key, null, count``) and what follows them in the text
+    (``key, next, count``).  ``whole``: the trie has all candidates of its length, so that phrases without a frequent
+    end can be left out."""
     def run(batches):
         trie, keys = shared.value
         counts = np.zeros(trie.size, np.int64)
@@ -133,21 +131,17 @@ def _through(shared, least: int, total: int, extend: bool, whole: bool, spare: b
                 going &= starts[at + 1]
             key, after = keys[number[going]], after[going]
             _, first, many = np.unique(mix(after ^ mix(key.view(np.uint64))), return_index=True, return_counts=True)
-            share = -(-least * int(np.count_nonzero(line)) // total)
-            first, many = first[many >= share], many[many >= share]
-            yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(after[first].view(np.int64)), pa.array(many - (share - 1))],
+            yield pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(after[first].view(np.int64)), pa.array(many)],
                                              ["key", "next", "count"])
-            if spare:
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([share - 1])],
-                                                 ["key", "next", "count"])
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(keys[seen]), pa.nulls(len(seen), pa.int64()), pa.array(counts[seen])],
                                          ["key", "next", "count"])
     return run
 
 
-def _counted(texts: DataFrame, candidates: DataFrame, length: int, least: int, total: int, extend: bool, shard: int) -> DataFrame:
-    """One pass over the texts for each trie that the candidates fill; see ``_through``."""
+def _counted(texts: DataFrame, candidates: DataFrame, length: int, least: int, extend: bool, shard: int) -> DataFrame:
+    """``key, next, count`` of all that occurs ``least`` times, from one pass over the texts for each trie that the
+    candidates fill; see ``_through``."""
     context = texts.sparkSession.sparkContext
     tries, parts = -(-candidates.count() // shard), []
     for i in range(tries):
@@ -156,8 +150,9 @@ def _counted(texts: DataFrame, candidates: DataFrame, length: int, least: int, t
             continue
         phrases = rows.column("words").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, length)
         shared = context.broadcast((PhraseTrie(phrases), rows.column("key").to_numpy()))
-        parts.append(written(texts.mapInArrow(_through(shared, least, total, extend, tries == 1, not parts),
-                                              "key long, next long, count long"), "phrase-counts"))
+        seen = texts.mapInArrow(_through(shared, extend, tries == 1), "key long, next long, count long")
+        parts.append(written(seen.groupBy("key", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least),
+                             "phrase-counts"))
         shared.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
@@ -168,10 +163,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     and each language's number of words: ``lang, n``."""
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     words = written(texts.mapInArrow(_word_counts, "lang string, code long, word string, count long")
-                    .groupBy("lang", "code").agg(F.min("word").alias("word"), F.sum("count").alias("f"))
+                    .groupBy("lang", "code", "word").agg(F.sum("count").alias("f"))
                     .where((F.col("f") >= least) | F.col("code").isNull()), "phrase-words")
     sizes = words.where("code is null").select("lang", F.col("f").alias("n"))
-    total = sizes.agg(F.sum("n")).first()[0] or 0
     words = words.where("code is not null")
     key = F.xxhash64("words").alias("key")
     candidates = words.select("lang", F.array("code").alias("words"), F.col("word").alias("phrase")).select(key, "*")
@@ -180,12 +174,10 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     for length in range(1, longest + 1):
         if candidates.isEmpty():
             break
-        passed = _counted(texts, candidates, length, least, total, length < longest, shard)
-        counts = passed.where("key is not null and next is null").groupBy("key").agg(F.sum("count").alias("f"))
-        found.append(written(candidates.join(counts.where(F.col("f") >= least), "key"), "phrase-frequent"))
-        unsaid = passed.where("key is null").agg(F.sum("count")).first()[0] or 0
-        longer = (passed.where("next is not null").groupBy("key", "next").agg(F.sum("count").alias("most"))
-                  .where(F.col("most") + unsaid >= least).join(found[-1].drop("f"), "key").join(last, "next")
+        passed = _counted(texts, candidates, length, least, length < longest, shard)
+        counts = passed.where("next is null").select("key", F.col("count").alias("f"))
+        found.append(written(candidates.join(counts, "key"), "phrase-frequent"))
+        longer = (passed.where("next is not null").select("key", "next").join(found[-1].drop("f"), "key").join(last, "next")
                   .select("lang", F.concat("words", F.array("next")).alias("words"), F.concat_ws(" ", "phrase", "word").alias("phrase")))
         if length > 1:
             ends = found[-1].select(F.col("key").alias("end"))
