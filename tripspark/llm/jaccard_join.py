@@ -21,7 +21,9 @@ links.  The join is exact; it goes from cheap tests to dear ones:
    the largest coordinates below each node) leaves out all pairs of nodes
    whose bound is too low.  Cells beyond ``BLOCK`` members are dealt to
    several tasks as pairs of blocks.
-5. *Verification.*  The pairs that remain are tested on their shingle sets.
+5. *Verification.*  Only members with such a pair have their shingle sets brought
+   to the cell.  Pairs are tested until both ends are connected, so a cell of
+   near copies gives fewer links than it has members, not one for every pair.
 
 Defined results: null and empty texts, and those without words, have no
 shingles and link with nothing; rows with one id have one result each, by the
@@ -101,15 +103,20 @@ def _common_table(spark: SparkSession, shingles: DataFrame):
     return spark.sparkContext.broadcast(table)
 
 
+def _counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For sets of shingles laid end to end, their counts per group."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    group = (hashes.view(np.uint64) >> np.uint64(64 - 8)).astype(np.int64)
+    return np.bincount(owner * GROUPS + group, minlength=len(sizes) * GROUPS).astype(np.int32).reshape(-1, GROUPS)
+
+
 def _points(batches):
     """Id, number of shingles, and their counts per group."""
     for ids, hashes, offsets in _sets(batches):
         sizes = np.diff(offsets)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        group = (hashes >> np.uint64(64 - 8)).astype(np.int64)
-        counts = np.bincount(owner * GROUPS + group, minlength=len(sizes) * GROUPS).astype(np.int32)
+        counts = _counts(hashes, sizes)
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(sizes), binary_column(counts.view(np.uint8), np.arange(len(sizes) + 1) * GROUPS * 4)],
+            [ids, pa.array(sizes), binary_column(counts.ravel().view(np.uint8), np.arange(len(sizes) + 1) * GROUPS * 4)],
             ["id", "n", "point"])
 
 
@@ -163,18 +170,49 @@ def tree_pairs(points_a: np.ndarray, n_a: np.ndarray, points_b: np.ndarray, n_b:
     return order_a[a], order_b[b]
 
 
-def _cell_pairs(table: pa.Table) -> pa.Table:
-    """Candidate pairs of one pair of blocks: unlinked members of the first
-    block against the members of the second."""
+def _places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the rows to search for and those to search among lie in one pair of blocks: unlinked members of the
+    first block, and the members of the second."""
     i, j = table.column("left")[0].as_py(), table.column("right")[0].as_py()
     block, linked = (table.column(c).to_numpy() for c in ("block", "linked"))
+    return np.flatnonzero((block == i) & ~linked), np.flatnonzero(block == j)
+
+
+def _cell_candidates(table: pa.Table) -> pa.Table:
+    """The members of one pair of blocks whose points leave a link possible."""
+    a, b = _places(table)
     n = table.column("n").to_numpy()
     points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
-    a, b = np.flatnonzero((block == i) & ~linked), np.flatnonzero(block == j)
     x, y = tree_pairs(points[a], n[a], points[b], n[b])
-    x, y = a[x], b[y]
+    other = a[x] != b[y]
+    return table.drop_columns(["n", "point"]).take(pa.array(np.union1d(a[x][other], b[y][other])))
+
+
+def _cell_links(table: pa.Table) -> pa.Table:
+    """Links of one pair of blocks, on the members' shingle sets.  Members that are linked to the cell's centre
+    are connected already."""
+    a, b = _places(table)
+    sets = table.column("shingles").combine_chunks()
+    n = np.diff(sets.offsets.to_numpy())
+    points = _counts(sets.flatten().to_numpy(), n)
+    root = list(range(len(n)))
+    for member in (centred := np.flatnonzero(table.column("linked").to_numpy()).tolist()):
+        root[member] = centred[0]
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    x, y = tree_pairs(points[a], n[a], points[b], n[b])
+    need, links = _enough(n[a[x]], n[b[y]]), []
+    members = [s.values.to_numpy() for s in sets]
+    for i, j, least in zip(a[x].tolist(), b[y].tolist(), need.tolist(), strict=True):
+        if find(i) != find(j) and len(np.intersect1d(members[i], members[j], assume_unique=True)) >= least:
+            root[find(i)] = find(j)
+            links.append((i, j))
     ids = table.column("id").combine_chunks()
-    return pa.table({"a": ids.take(pa.array(x[x != y])), "b": ids.take(pa.array(y[x != y]))})
+    return pa.table({c: ids.take(pa.array([link[k] for link in links], pa.int64())) for k, c in enumerate("ab")})
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -231,9 +269,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .mapInArrow(_points, f"id {kind}, n long, point binary"), "near-points")
 
     links = written(_verified(_bounded(near.toDF("a", "b"), points), single), "near-links")
-    pairs = (blocks(near, links).join(points, "id")
-             .groupBy("centre", "left", "right").applyInArrow(_cell_pairs, f"a {kind}, b {kind}"))
-    more = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), single)
+    task = ["centre", "left", "right"]
+    member_row = f"id {kind}, centre {kind}, linked boolean, block int, left int, right int"
+    close = written(blocks(near, links).join(points, "id").groupBy(*task).applyInArrow(_cell_candidates, member_row), "near-close")
+    sets = by_ids(single, close.select("id").distinct(), "left_semi").mapInArrow(_shingles, f"id {kind}, shingles array<long>")
+    # Rows with one id count as one document here: any of its texts may link it.
+    more = close.join(written(sets, "near-sets"), "id").groupBy(*task).applyInArrow(_cell_links, f"a {kind}, b {kind}")
     found = connected_components(spark, links.union(more).toDF("src", "dst"))
 
     node = F.coalesce("first", "id")
