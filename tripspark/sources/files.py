@@ -14,19 +14,8 @@ from pyspark.sql import functions as F
 from tripspark import schema
 
 
-def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``<envelope_id>.json`` files into the envelope layout.
-
-    ``envelope_id`` is the file name without its extension and
-    ``received_at`` the file's modification time.  A file that isn't JSON or
-    has no list of records raises an error that names it.
-    """
-    raw = (spark.read.schema(schema.SAVED_ENVELOPE)
-           .option("multiLine", True)
-           .option("mode", "PERMISSIVE")
-           .json(path)
-           .select("Records", "_metadata.file_name", "_metadata.file_modification_time"))
-
+def _as_envelopes(saved: DataFrame) -> DataFrame:
+    """Saved deliveries in the layout of ``trip_envelopes``; ``records`` is null if a file isn't one."""
     def to_record(r):
         return F.struct(
             r["messageId"].alias("message_id"),
@@ -45,14 +34,35 @@ def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
             r["awsRegion"].alias("aws_region"),
         )
 
-    unreadable = F.raise_error(F.concat(F.lit("not a saved delivery: "), "file_name")).cast(raw.schema["Records"].dataType)
-    return raw.select(
-        F.regexp_replace("file_name", r"\.json$", "").alias("envelope_id"),
-        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.transform(F.coalesce("Records", unreadable), to_record).alias("records"),
+    return saved.select(
+        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("envelope_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.transform("Records", to_record).alias("records"),
     )
 
 
+def read_saved_envelopes(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``<envelope_id>.json`` files into the envelope layout.
+
+    ``envelope_id`` is the file name without its extension and
+    ``received_at`` the file's modification time.  A file that isn't JSON or
+    has no list of records raises an error that names it.
+    """
+    found = _as_envelopes(spark.read.schema(schema.SAVED_ENVELOPE).option("multiLine", True).json(path))
+    unreadable = F.raise_error(F.concat(F.lit("not a saved delivery: "), "envelope_id", F.lit(".json")))
+    return found.withColumn("records", F.coalesce("records", unreadable.cast(found.schema["records"].dataType)))
+
+
+def stream_saved_envelopes(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The same files as a stream, each once, as they arrive in ``folder``.
+    A file that can't be read as a delivery has null ``records``; it doesn't
+    stop the stream.  An empty file gives no row at all.  Writers should move finished files into the folder."""
+    reader = spark.readStream.schema(schema.SAVED_ENVELOPE).option("multiLine", True).option("pathGlobFilter", "*.json")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _as_envelopes(reader.json(folder))
+
+
 def read_trip_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read trip CSV files with an all-text schema.
 
