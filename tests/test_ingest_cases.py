@@ -46,6 +46,7 @@ THIRD = {
                      '"datetime":null,"datasource":"x"}', 0, 2, "not_json"),
     "text_after": (body() + " garbage", 0, 2, "not_json"),
     "second_object": (body() + body(), 0, 2, "not_json"),
+    "marker_after": (body() + ',"end of message"', 0, 2, "not_json"),
     "comma_after": (body() + ",", 0, 2, "not_json"),
     "brace_after": (body() + "}", 0, 2, "not_json"),
     "missing_key": (body(datasource=KeyError), 0, 2, "missing_key"),

@@ -27,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripspark.operators.store import dense_ids
+
 REQUIRED_KEYS = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
 VALIDATION_REASONS = ["not_json", "missing_key", "bad_label"]
 COERCION_REASONS = ["bad_point", "bad_time"]
@@ -75,10 +77,11 @@ def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
     generated code."""
     keep = rows.columns
     # The parser ignores text after the first value.  Inside an array, followed
-    # by a marker, a body is the only value exactly if the marker comes second.
+    # by a marker, a body is the only value exactly if the marker comes second and last.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]')))
     v = rows.select("*", listed.alias("_l"), F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
     alone = F.try_variant_get("_l", "$[1]", "string") == END_MARKER
+    alone = alone & F.try_variant_get("_l", "$[2]", "variant").isNull()
     v = v.select("*", F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
     v = v.select("*", *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_k_{k}") for k in REQUIRED_KEYS])
     kind = {k: F.schema_of_variant(F.col(f"_k_{k}")) for k in REQUIRED_KEYS}
@@ -122,27 +125,36 @@ def _spread(envelopes: DataFrame) -> DataFrame:
     return envelopes
 
 
+def check_each_record(envelopes: DataFrame) -> DataFrame:
+    """One row per delivered record, parsed and checked on its own: ``reason``
+    is null when it passes."""
+    recs = _spread(envelopes).select("envelope_id", "received_at", F.posexplode("records").alias("position", "r"))
+    recs = recs.select("envelope_id", "received_at", "position", F.col("r.message_id").alias("message_id"),
+                       F.col("r.body").alias("body"), F.col("r.attributes.sender_id").alias("sender_id"),
+                       F.col("r.md5_of_body").alias("md5_of_body"))
+    return checked_messages(recs)
+
+
 def checked_records(envelopes: DataFrame, on_invalid: str = "reject_batch") -> DataFrame:
-    """One row per delivered record with its own ``reason`` (null when it
-    passes), whether it is ``stored``, and ``lost_reason`` for a record that
-    is not stored: its own reason, else batch_rejected or chunk_lost.
-
-    Records are checked one by one after an explode.  A delivery's verdict
-    (any validation failure; first 500-record block with a coercion
-    failure) is a per-delivery aggregate, reduced map-side to about one row
-    per delivery and task, joined back on the delivery id; adaptive
+    """Every delivered record, checked on its own and judged with its delivery."""
+    return judged_records(check_each_record(envelopes), on_invalid)
+
+
+def judged_records(checked: DataFrame, on_invalid: str = "reject_batch") -> DataFrame:
+    """Checked records with whether each is ``stored``, and ``lost_reason`` for
+    one that is not: its own reason, else batch_rejected or chunk_lost.
+
+    A delivery's verdict (any validation failure; first 500-record block with a
+    coercion failure) is a per-delivery aggregate, reduced map-side to about
+    one row per delivery and task, joined back on the delivery id; adaptive
     execution broadcasts it when it is small.
     """
     if on_invalid not in MODES:
         raise ValueError(f"on_invalid must be one of {MODES}")
-    recs = _spread(envelopes).select("envelope_id", "received_at", F.posexplode("records").alias("position", "r"))
-    recs = recs.select("envelope_id", "received_at", "position", F.col("r.message_id").alias("message_id"),
-                       F.col("r.body").alias("body"), F.col("r.attributes.sender_id").alias("sender_id"),
-                       F.col("r.md5_of_body").alias("md5_of_body"))
-    checked = checked_messages(recs)
+    extra = [c for c in ("part", "place") if c in checked.columns]
     own_ok = F.col("reason").isNull()
     if on_invalid == "reject_row":
-        return checked.select("envelope_id", "received_at", *RECORD_FIELDS, own_ok.alias("stored"),
+        return checked.select("envelope_id", "received_at", *RECORD_FIELDS, *extra, own_ok.alias("stored"),
                               F.col("reason").alias("lost_reason"))
     block = F.floor(F.col("position") / F.lit(BLOCK_SIZE))
     verdict = checked.groupBy("envelope_id").agg(
@@ -155,7 +167,7 @@ def checked_records(envelopes: DataFrame, on_invalid: str = "reject_batch") -> D
     lost = (F.when(~own_ok, F.col("reason"))
             .when(batch_bad, "batch_rejected")
             .when(cut, "chunk_lost"))
-    return joined.select("envelope_id", "received_at", *RECORD_FIELDS, stored.alias("stored"),
+    return joined.select("envelope_id", "received_at", *RECORD_FIELDS, *extra, stored.alias("stored"),
                          lost.alias("lost_reason"))
 
 
@@ -164,13 +176,7 @@ TRIP_FIELDS = ["region", "origin_lon", "origin_lat", "destination_lon", "destina
 
 
 def stored_trip_rows(records: DataFrame, id_start: int) -> DataFrame:
-    """The stored records as trip rows with new ids from ``id_start`` up.
-
-    Ids come from ``monotonically_increasing_id`` over a plan with no
-    shuffle, so a retried task reproduces its ids and the ids stay unique
-    across the load without a global sort."""
-    kept = records.where(F.col("stored"))
-    return kept.select(
-        (F.lit(id_start) + F.monotonically_increasing_id()).alias("id"), *TRIP_FIELDS,
-        F.col("received_at").alias("ingested_at"),
+    """The stored ones of staged records as trip rows, with new ids from ``id_start`` up."""
+    return dense_ids(records.where(F.col("stored")), id_start).select(
+        "id", *TRIP_FIELDS, F.col("received_at").alias("ingested_at"),
         F.col("envelope_id").alias("source_id"), F.col("position").cast("bigint").alias("source_pos"))

@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripspark import schema
 from tripspark.operators.ingest import (
     TRIP_FIELDS,
+    check_each_record,
     checked_records,
+    judged_records,
     parse_point,
     parse_time,
     stored_trip_rows,
@@ -28,12 +31,15 @@ from tripspark.operators.ingest import (
 from tripspark.operators.store import (
     append_load,
     append_trip_load,
+    dense_ids,
+    load_committed,
     max_id,
     read_loads,
     read_stored_trips,
+    staged,
 )
 from tripspark.session import new_run_dir
-from tripspark.sources import read_csv_rows, read_envelopes, read_saved_envelopes, read_trips
+from tripspark.sources import read_csv_rows, read_envelopes, read_saved_envelopes, read_trip_csv_files, read_trips
 
 STATUS = T.StructType([
     T.StructField("envelope_id", T.StringType()),
@@ -60,26 +66,26 @@ def ingest_envelopes(spark: SparkSession, envelopes: DataFrame, store: str, load
     polling the status table.  The totals are observed while the status
     rows are written, and a load that was already committed is not pushed
     again."""
-    trips_table = f"{store}/trips"
-    # Checked once, then written three ways; evicted blocks are recomputed.
-    records = checked_records(envelopes, on_invalid).persist(StorageLevel.MEMORY_AND_DISK)
+    if load_committed(spark, f"{store}/status", load_id):  # the last of the tables
+        return stored_rows(spark, store, [load_id])
     floor = existing if isinstance(existing, int) else (max_id(existing) if existing is not None else 0)
-    append_trip_load(spark, lambda start: stored_trip_rows(records, start), trips_table, load_id, floor)
-    rejected = records.where(~F.col("stored")).select(
-        "envelope_id", "position", "message_id", F.col("lost_reason").alias("reason"), "body")
-    append_load(spark, rejected, f"{store}/rejects", load_id)
-    status = records.groupBy("envelope_id", "received_at").agg(
-        F.count(F.lit(1)).alias("records_received"),
-        F.count(F.when(F.col("stored"), True)).alias("records_stored"),
-        F.count(F.when(~F.col("stored"), True)).alias("records_rejected"))
-    totals = Observation(f"status-{uuid.uuid4().hex}")
-    status = status.observe(totals, F.count(F.lit(1)).alias("deliveries"),
-                            F.sum("records_received").alias("received"),
-                            F.sum("records_stored").alias("stored"),
-                            F.sum("records_rejected").alias("rejected"))
-    if append_load(spark, status, f"{store}/status", load_id) and on_status is not None:
-        on_status({"load": load_id, **{k: v or 0 for k, v in totals.get.items()}})
-    records.unpersist()
+    with staged(check_each_record(envelopes), store, load_id) as checked:
+        records = judged_records(checked, on_invalid)
+        append_trip_load(spark, lambda start: stored_trip_rows(records, start), f"{store}/trips", load_id, floor)
+        rejected = records.where(~F.col("stored")).select(
+            "envelope_id", "position", "message_id", F.col("lost_reason").alias("reason"), "body")
+        append_load(spark, rejected, f"{store}/rejects", load_id)
+        status = records.groupBy("envelope_id", "received_at").agg(
+            F.count(F.lit(1)).alias("records_received"),
+            F.count(F.when(F.col("stored"), True)).alias("records_stored"),
+            F.count(F.when(~F.col("stored"), True)).alias("records_rejected"))
+        totals = Observation(f"status-{uuid.uuid4().hex}")
+        status = status.observe(totals, F.count(F.lit(1)).alias("deliveries"),
+                                F.sum("records_received").alias("received"),
+                                F.sum("records_stored").alias("stored"),
+                                F.sum("records_rejected").alias("rejected"))
+        if append_load(spark, status, f"{store}/status", load_id) and on_status is not None:
+            on_status({"load": load_id, **{k: v or 0 for k, v in totals.get.items()}})
     return stored_rows(spark, store, [load_id])
 
 
@@ -199,56 +205,87 @@ SELECT envelope_id, CAST(position AS INTEGER) AS position, rec.message_id AS mes
 FROM r WHERE NOT coalesce(lower(rec.md5_of_body) = md5(rec.body), false)
 """
 
-CSV_HEADER = dict(zip(schema.CSV_FIELDS, schema.CSV_FIELDS))
 # A CSV time: date, one space, clock; no fraction, no zone.
 CSV_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def checked_csv_rows(rows: DataFrame) -> DataFrame:
-    """Typed trips from CSV rows of text, with ``reason`` for rejected lines.
+def is_csv_header() -> Column:
+    """True for a line whose fields equal their names."""
+    return reduce(and_, [F.coalesce(F.col(name) == F.lit(name), F.lit(False)) for name in schema.CSV_FIELDS])
 
-    Repeated header lines are dropped.  Points and time are trimmed; a null
-    stays null.  Each line stands alone, so this is a pure projection."""
-    is_header = F.lit(True)
-    for name in schema.CSV_FIELDS:
-        is_header = is_header & F.coalesce(F.col(name) == F.lit(name), F.lit(False))
-    body = rows.where(~is_header)
+
+def checked_csv_fields(rows: DataFrame) -> DataFrame:
+    """``rows`` of CSV text with the parsed trip fields and ``bad_label``,
+    ``bad_point`` and ``bad_time``.  The text of points and time stays as
+    ``raw_*``.  Points and time are trimmed; a null stays null.  Each line
+    stands alone, so this is a pure projection."""
     strip = lambda c: F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
     o_lon, o_lat, o_ok = parse_point(strip("origin_coord"))
     d_lon, d_lat, d_ok = parse_point(strip("destination_coord"))
     ts, t_ok = parse_time(strip("datetime"), CSV_TIME_PATTERN)
-    label_ok = lambda c: F.coalesce(F.length(c) <= 255, F.lit(True))
-    reason = (F.when(~F.coalesce(o_ok, F.lit(True)) | ~F.coalesce(d_ok, F.lit(True)), "bad_point")
-              .when(~F.coalesce(t_ok, F.lit(True)), "bad_time")
-              .when(~label_ok("region") | ~label_ok("datasource"), "bad_label"))
-    return body.select("file_name", "line_no", "region", o_lon.alias("origin_lon"), o_lat.alias("origin_lat"),
-                       d_lon.alias("destination_lon"), d_lat.alias("destination_lat"), ts.alias("datetime"),
-                       "datasource", reason.alias("reason"),
+    fails = lambda ok: ~F.coalesce(ok, F.lit(True))
+    others = [c for c in rows.columns if c not in schema.CSV_FIELDS]
+    return rows.select(*others, "region", o_lon.alias("origin_lon"), o_lat.alias("origin_lat"),
+                       d_lon.alias("destination_lon"), d_lat.alias("destination_lat"), ts.alias("datetime"), "datasource",
+                       (fails(F.length("region") <= 255) | fails(F.length("datasource") <= 255)).alias("bad_label"),
+                       (fails(o_ok) | fails(d_ok)).alias("bad_point"), fails(t_ok).alias("bad_time"),
                        *[F.col(c).alias(f"raw_{c}") for c in schema.CSV_FIELDS[1:4]])
 
 
+def _append_csv_trips(spark: SparkSession, good: DataFrame, store: str, load_id: str, existing: DataFrame | None) -> None:
+    """Append staged CSV lines to ``store/trips`` with new ids."""
+    append_trip_load(spark, lambda start: dense_ids(good, start).select(
+        "id", *TRIP_FIELDS, F.localtimestamp().alias("ingested_at"), F.col("file_name").alias("source_id"),
+        F.col("line_no").alias("source_pos")), f"{store}/trips", load_id, max_id(existing) if existing is not None else 0)
+
+
 def load_csv_rows(spark: SparkSession, rows: DataFrame, store: str, load_id: str,
                   existing: DataFrame | None = None) -> DataFrame:
     """Append the valid CSV lines as one load of ``store/trips`` and the
-    others to ``store/rejects``; return the loaded rows read back."""
-    checked = checked_csv_rows(rows)
-    trips_table = f"{store}/trips"
-
-    def good(start: int) -> DataFrame:
-        return checked.where(F.col("reason").isNull()).select(
-            (F.lit(start) + F.monotonically_increasing_id()).alias("id"), *TRIP_FIELDS,
-            F.localtimestamp().alias("ingested_at"), F.col("file_name").alias("source_id"),
-            F.col("line_no").alias("source_pos"))
-
-    append_trip_load(spark, good, trips_table, load_id, max_id(existing) if existing is not None else 0)
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "region",
-        *[F.col(f"raw_{c}").alias(c) for c in schema.CSV_FIELDS[1:4]], "datasource")
-    append_load(spark, bad, f"{store}/rejects", load_id)
-    return read_stored_trips(spark, trips_table, [load_id]).select(
+    others to ``store/rejects``; return the loaded rows read back.  Repeated
+    header lines are dropped."""
+    reason = F.when(F.col("bad_point"), "bad_point").when(F.col("bad_time"), "bad_time").when(F.col("bad_label"), "bad_label")
+    if not load_committed(spark, f"{store}/rejects", load_id):
+        with staged(checked_csv_fields(rows.where(~is_csv_header())).withColumn("reason", reason), store, load_id) as checked:
+            _append_csv_trips(spark, checked.where(F.col("reason").isNull()), store, load_id, existing)
+            append_load(spark, checked.where(F.col("reason").isNotNull()).select(
+                "file_name", "line_no", "reason", "region", *[F.col(f"raw_{c}").alias(c) for c in schema.CSV_FIELDS[1:4]],
+                "datasource"), f"{store}/rejects", load_id)
+    return read_stored_trips(spark, f"{store}/trips", [load_id]).select(
         F.col("source_id").alias("file_name"), F.col("source_pos").alias("line_no"), "id", *TRIP_FIELDS)
 
 
+CSV_LINES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                          T.StructField("status", T.StringType()),
+                          *[f for f in schema.TRIPS.fields if f.name in TRIP_FIELDS]])
+
+
+def load_raw_csv_files(spark: SparkSession, folder: str, store: str, load_id: str = "csv_files",
+                       existing: DataFrame | None = None) -> DataFrame:
+    """Load a folder of raw trip CSV files and account for every line after
+    each file's first, by file and line number.
+
+    ``status`` is the first that applies: bad_line (not five fields), header
+    (repeated inside the file), bad_label, bad_point, bad_time, else loaded.
+    Loaded lines go to ``store/trips`` with new ids, rejected ones with their
+    text to ``store/rejects``, and the account to ``store/lines``, which is
+    returned; its points and times are null unless the line was loaded."""
+    if not load_committed(spark, f"{store}/lines", load_id):
+        status = (F.when(~F.col("well_formed"), "bad_line").when(F.col("header"), "header").when(F.col("bad_label"), "bad_label")
+                  .when(F.col("bad_point"), "bad_point").when(F.col("bad_time"), "bad_time").otherwise("loaded"))
+        rows = read_trip_csv_files(spark, folder).where("line_no > 1").withColumn("header", is_csv_header())
+        with staged(checked_csv_fields(rows).withColumn("status", status), store, load_id) as checked:
+            loaded = F.col("status") == "loaded"
+            _append_csv_trips(spark, checked.where(loaded), store, load_id, existing)
+            append_load(spark, checked.where(F.col("status").startswith("bad_")).select(
+                "file_name", "line_no", F.col("status").alias("reason"), "line"), f"{store}/rejects", load_id)
+            labels = ("region", "datasource")
+            append_load(spark, checked.select("file_name", "line_no", "status", *[
+                F.when(F.col("well_formed") if c in labels else loaded, F.col(c)).alias(c) for c in TRIP_FIELDS]),
+                f"{store}/lines", load_id)
+    return read_loads(spark, f"{store}/lines", CSV_LINES, [load_id])
+
+
 def load_trips_csv(spark: SparkSession, data_dir: str, store: str | None = None,
                    load_id: str = "sample_trips") -> DataFrame:
     """Load trip CSV rows (all text) into typed, stored trips."""

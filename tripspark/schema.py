@@ -79,8 +79,6 @@ CSV_ROWS = T.StructType([
     T.StructField("line_no", T.LongType()),
 ] + [T.StructField(name, T.StringType()) for name in CSV_FIELDS])
 
-CSV_FILE = T.StructType([T.StructField(name, T.StringType()) for name in CSV_FIELDS])
-
 BOX_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampNTZType()),

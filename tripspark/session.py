@@ -74,6 +74,12 @@ def publish_folder(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def discard_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has made itself."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it is absent)."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -8,7 +8,7 @@ serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripspark import schema
@@ -64,16 +64,23 @@ def stream_saved_envelopes(spark: SparkSession, folder: str, max_files: int | No
 
 
 def read_trip_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read trip CSV files with an all-text schema.
+    """Every line of the trip CSV files in ``path``: ``file_name``, ``line_no``
+    (from 1), the ``line`` itself, the five fields as text, and whether it is
+    ``well_formed`` (has five fields).  An empty field is null, a quoted empty
+    one an empty string.
 
-    Every field stays a string so that malformed values become rejects in
-    the loader rather than nulls here.  The header line is not dropped by the
-    reader: headers repeated inside files are recognised by the loader.
-    """
-    return (spark.read.schema(schema.CSV_FILE)
-            .option("header", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.lit(None).cast("bigint").alias("line_no"),
-                    *schema.CSV_FIELDS))
+    Large files are read in splits by many tasks.  A line's number is its place
+    in its split plus the lines of the file's earlier splits, which are counted
+    first: one row per split."""
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), "_metadata.file_name", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_at"))
+    splits = lines.groupBy("_file", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("_file", "_split", (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    fields = F.from_csv("line", ", ".join(f"{name} string" for name in [*schema.CSV_FIELDS, "_malformed"]),
+                        {"columnNameOfCorruptRecord": "_malformed", "escape": '"', "nullValue": "\0"})
+    return (lines.join(splits, ["_file", "_split"])
+            .select("file_name", (F.col("_at") + F.col("_offset")).alias("line_no"), "line", fields.alias("_f"))
+            .select("file_name", "line_no", "line", (F.col("_f._malformed").isNull() & (F.col("line") != "")).alias("well_formed"),
+                    *[F.col(f"_f.{name}").alias(name) for name in schema.CSV_FIELDS]))
