@@ -67,8 +67,9 @@ def within_chord(a: tuple, b: tuple, radius_m: float) -> Column:
 
 
 def _vincenty(lon1, lat1, lon2, lat2, tolerance: float = 1e-12, max_iter: int = 200):
-    """Vincenty's inverse formula over NumPy arrays; iterates until every
-    pair has converged.  Returns metres (NaN where an input is NaN)."""
+    """Metres between points in NumPy arrays (NaN where an input is NaN), by
+    Vincenty's inverse formula.  It doesn't converge for some pairs that lie
+    almost opposite each other; these are measured in two legs."""
     a, b, f = WGS84_A, WGS84_B, WGS84_F
     big_l = np.radians(np.mod(lon2 - lon1 + 540.0, 360.0) - 180.0)
     u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
@@ -94,7 +95,32 @@ def _vincenty(lon1, lat1, lon2, lat2, tolerance: float = 1e-12, max_iter: int =
         big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
         delta = big_b * sin_s * (cos_2sm + big_b / 4 * (cos_s * (-1 + 2 * cos_2sm ** 2)
                                  - big_b / 6 * cos_2sm * (-3 + 4 * sin_s ** 2) * (-3 + 4 * cos_2sm ** 2)))
-        return np.where(sin_s == 0, 0.0, b * big_a * (sigma - delta))
+        metres = np.where(sin_s == 0, 0.0, b * big_a * (sigma - delta))
+        left = np.flatnonzero((np.abs(lam - prev) > tolerance) | (np.abs(lam) > np.pi))
+    if len(left):
+        metres[left] = _in_two_legs(*(np.asarray(v, float)[left] for v in (lon1, lat1, lon2, lat2)))
+    return metres
+
+
+def _in_two_legs(lon1, lat1, lon2, lat2):
+    """Metres between nearly opposite points.  The shortest way crosses the
+    circle of the two meridians halfway between the points, so it is the least
+    sum of both legs over that circle: the best of 72 places, then narrowed
+    down by golden sections."""
+    halfway = lon1 + (np.mod(lon2 - lon1 + 540.0, 360.0) - 180.0) / 2
+
+    def length(angle):  # from 0 at one pole, over the other at 180, and back
+        lat, lon = 90.0 - np.where(angle > 180, 360 - angle, angle), halfway + np.where(angle > 180, 180.0, 0.0)
+        return _vincenty(lon1, lat1, lon, lat) + _vincenty(lon, lat, lon2, lat2)
+
+    places = np.arange(0.0, 360.0, 5.0)
+    best = places[np.argmin([length(np.full_like(lon1, p)) for p in places], axis=0)]
+    low, high, golden = best - 5.0, best + 5.0, (np.sqrt(5) - 1) / 2
+    for _ in range(50):
+        a, b = high - golden * (high - low), low + golden * (high - low)
+        nearer = length(np.mod(a, 360)) < length(np.mod(b, 360))
+        low, high = np.where(nearer, low, a), np.where(nearer, b, high)
+    return length(np.mod((low + high) / 2, 360))
 
 
 @F.pandas_udf(DoubleType())
