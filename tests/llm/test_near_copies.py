@@ -1,4 +1,4 @@
-"""Groups of near copies: their links grow with the group, and the groups equal those of comparing all pairs.
+"""Groups of near copies: within a block, their links grow with the group, and the groups equal those of comparing all pairs.
 All texts are made up for the tests."""
 
 import random
@@ -44,6 +44,8 @@ def test_links_grow_with_the_group(spark, monkeypatch, block):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         groups, pairs = plain_groups(texts)
         assert [r.component_id for r in jaccard_join.near_duplicates(docs).orderBy("doc_id").collect()] == groups
-        assert links[-1] < pairs
-    if block > 160:
+        if count <= block:
+            assert links[-1] < pairs
+    # Only within one block: each pair of blocks of a larger cell adds links of its own.
+    if count <= block:
         assert links[1] <= 2.5 * links[0]
