@@ -49,6 +49,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_MARK = re.compile("[0-9@]")
 _TRIM = ".,;:!?\"'()[]{}<>"
 _GROUP = re.compile(r"\+?[0-9][0-9().-]*")
 _GAP = re.compile(r"[ ()-]{1,3}")
@@ -89,9 +90,13 @@ def fixed_forms(text: str) -> list[tuple[int, str, int]]:
 
 
 def _before(text: str, start: int) -> str | None:
-    """The two words before a place, in lower case; null if there are none."""
-    words = _WORD.findall(text[max(0, start - _CONTEXT):start])[-2:]
-    return " ".join(words).lower() if len(words) == 2 else None
+    """The two words before a place, in lower case; null if they don't lie
+    whole within the ``_CONTEXT`` characters before it."""
+    first = max(0, start - _CONTEXT)
+    words = _WORD.findall(text[first:start])
+    if first and words and _WORD.match(text, first - 1, first) and _WORD.match(text, first):
+        del words[0]  # cut in two
+    return " ".join(words[-2:]).lower() if len(words) > 1 else None
 
 
 def _with_brackets(text: str, start: int, end: int) -> tuple[int, int]:
@@ -104,7 +109,9 @@ def _candidates(text: str, covered: list[tuple[int, int]]) -> list[tuple[int, in
     """Spans of the candidates outside the sorted spans ``covered``."""
     found, i, reach = [], 0, 0
     last = total = 0  # digits of the word before, if it's a group of a number, and of that number so far
-    for word in re.finditer(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*+", text):
+    for word in _WORD.finditer(text):
+        if not _MARK.search(word[0]):
+            continue
         value = word[0].strip(_TRIM)
         start = word.end() - len(word[0].lstrip(_TRIM))
         end = start + len(value)
@@ -128,7 +135,7 @@ def _candidates(text: str, covered: list[tuple[int, int]]) -> list[tuple[int, in
 
 def mentions(text: str) -> list[dict]:
     """The fixed forms, and the candidates (without a kind) outside them."""
-    if not re.search("[0-9@]", text):
+    if not _MARK.search(text):
         return []
     spans = fixed_forms(text)
     spans += [(a, None, b) for a, b in _candidates(text, sorted((a, b) for a, _, b in spans))]
