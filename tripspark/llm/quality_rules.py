@@ -2,11 +2,12 @@
 
 Each rule rejects documents in which one ratio is too high.  Its threshold is
 learnt per stratum (language) from labelled documents, with this guarantee: at
-confidence ``1 - ERROR`` over all strata and rules together, no rule rejects
-more than the share ``RISK`` of a stratum's good documents.
+confidence ``1 - ERROR`` over all strata together, the rules together reject at
+most the share ``RISK`` of a stratum's good documents.  Each rule may use an
+equal part of that share.
 
 Candidate thresholds are tested from the mildest to the strictest.  One passes
-if so few labelled good documents exceed it that a true share of ``RISK`` would
+if so few labelled good documents exceed it that a true share of the rule's part would
 show as few with a probability (exact binomial) of at most ``ERROR``, divided
 by the number of strata and rules; the first that fails ends the sequence, so
 testing many candidates costs no confidence.  Of those that pass, the one with
@@ -95,6 +96,7 @@ def _ratios(measured: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """``stratum, rule, cutoff`` (in steps; higher ratios are rejected) for the
     strata and rules that allow one.  ``labels``: ``id, good`` (boolean)."""
+    risk = RISK / len(RULES)
     counts = (_ratios(measured.join(labels.where("good is not null"), "id")).groupBy("stratum", "rule", "step")
               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
     every = (counts.groupBy("stratum", "rule").agg(F.sum("good").alias("all_good"))
@@ -106,8 +108,8 @@ def thresholds(measured: DataFrame, labels: DataFrame) -> DataFrame:
     above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
     risky = (named.withColumn("good_out", F.sum("good").over(above) - F.col("good"))
              .withColumn("bad_out", F.sum("bad").over(above) - F.col("bad"))
-             .withColumn("proven", (F.col("good_out") < RISK * F.col("all_good"))
-                         & (binomial_at_most(F.least("good_out", F.floor(RISK * F.col("all_good"))), F.col("all_good"), RISK)
+             .withColumn("proven", (F.col("good_out") < risk * F.col("all_good"))
+                         & (binomial_at_most(F.least("good_out", F.floor(risk * F.col("all_good"))), F.col("all_good"), risk)
                             <= ERROR / tests))
              .withColumn("passed", F.min("proven").over(above)))
     value = F.col("bad_out") - COST * F.col("good_out")
