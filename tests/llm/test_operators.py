@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -167,7 +168,7 @@ def test_short_lines_are_dropped_as_exact_repeats_only(spark):
 
 
 def test_rules_keep_good_documents_and_count_exactly(docs, rows, labels, monkeypatch):
-    monkeypatch.setattr(quality_rules, "RISK", 0.3)  # few labels prove only a large risk
+    monkeypatch.setattr(quality_rules, "RISK", 0.99)  # few labels prove only a large risk; each rule gets a quarter
     found = {r.doc_id: r for r in quality_rules.apply_rules(docs, labels).collect()}
     for i, text, *_ in rows:
         words, lines = re.findall(WORD, text or ""), [x for x in (text or "").split("\n") if re.search(WORD, x)]
@@ -197,6 +198,14 @@ def test_mix_meets_targets(docs, rows, monkeypatch):
     assert all(abs(taken[s] - target[s]) <= largest[s] / 2 for s in target) and len(shards) > 1
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark):
+    rng = random.Random(11)
+    sizes = [5_000] + [rng.randint(20, 700) for _ in range(60)]
+    found = mixing.mix(spark.createDataFrame([(i, "w " * n, "s") for i, n in enumerate(sizes)],
+                                             "doc_id long, text string, source string")).collect()
+    assert abs(sum(r.taken for r in found) - found[0].target) <= sum(sizes) / len(sizes) / 2
+
+
 def test_classifier_finds_held_out_junk(spark):
     rng = random.Random(4)
     prose = lambda: " ".join("".join(rng.choice("aeiourtn") for _ in range(rng.randint(2, 8))) for _ in range(60))
@@ -272,6 +281,18 @@ def test_fixed_forms(text, spans):
     assert personal_data.fixed_forms(text) == spans
 
 
+def test_long_words_take_time_in_proportion():
+    start = time.process_time()
+    assert personal_data.mentions("x" * 1_000_000 + " " + "字" * 1_000_000) == []
+    assert [m["value"] for m in personal_data.mentions("7" + "x" * 1_000_000 + "12345")] == ["7" + "x" * 1_000_000 + "12345"]
+    assert time.process_time() - start < 5
+
+
+def test_context_words_are_whole():
+    found = personal_data.mentions("a" * 100 + " card 123456, " + "code card 123457")
+    assert [m["context"] for m in found] == [None, "code card"]
+
+
 def test_empty_tables(docs, labels):
     none, ids = docs.limit(0), labels.limit(0)
     for found in (byte_bpe.encode(none, RANKS), token_counts.count_tokens(none, RANKS), exact_dedup.exact_duplicates(none),

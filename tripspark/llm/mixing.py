@@ -6,8 +6,8 @@ it can't give goes to the others by weight.
 
 A source's documents are dealt into blocks by a hash.  Whole copies come
 first; the rest of a target is drawn as blocks in a random but repeatable
-order, the last block by documents, so a source ends within a small part of a
-document of its target.  The drawn blocks then go to output shards by a splitting
+order, the last block by documents: those that fit, then those that fit into
+what they leave, and at last the one nearest in size to the rest.  The drawn blocks then go to output shards by a splitting
 tree: each node halves its block quotas by a multivariate hypergeometric draw,
 as an even shuffle of all blocks would, until every shard has exact quotas.
 Each shard takes its own run of every source's permuted blocks and shuffles
@@ -31,7 +31,9 @@ from tripspark.llm.tables import written
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Words of a block on average, and of an output shard at most.
-BLOCK_WORDS, SHARD_WORDS = 100_000, 20_000_000
+BLOCK_WORDS, SHARD_WORDS = 100_000, 4_000_000
+#: Times that a block drawn in part is gone through for documents that still fit.
+PASSES = 4
 
 
 def _random(*parts) -> Column:
@@ -66,7 +68,9 @@ def shard_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     tree = quotas.groupBy().agg(F.array_sort(F.collect_list(F.struct("place", "blocks"))).alias("held"))
     tree = tree.select(F.lit(0).cast("long").alias("node"), "held")
     total = lambda held: F.aggregate(held, F.lit(0).cast("long"), lambda a, x: a + x["blocks"])
-    for _ in range(levels):
+    for level in range(levels):
+        if level % 8 == 7:  # many nodes by now, all in one task
+            tree = tree.repartition("node")
         uniform = lambda x: (F.pmod(_random("node", x["place"], F.lit("split")), F.lit(1 << 52)) + 0.5) / (1 << 52)
 
         def draw(state, x):
@@ -119,24 +123,27 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     quotas = shard_quotas(blocks.groupBy("place").agg(F.sum("drawn").alias("blocks")), levels)
     draws = blocks.select("place", "block", F.explode(F.expr("sequence(first, first + drawn)")).alias("draw"), "first", "drawn")
     draws = draws.where("draw < first + drawn")
-    dealt = (draws.join(quotas.withColumnRenamed("first", "from"), "place")
-             .where("draw >= from and draw < from + quota")
+    runs = quotas.where("quota > 0").select("shard", "place", F.explode(F.expr("sequence(first, first + quota - 1)")).alias("draw"))
+    dealt = (draws.join(runs, ["place", "draw"])
              .groupBy("place", "block").agg(F.sort_array(F.collect_list(F.struct("draw", "shard"))).alias("dealt")))
     blocks = blocks.join(dealt, ["place", "block"], "left")
 
-    # In a block drawn in part, documents follow in random order while they fit;
-    # one more, the nearest in size to what is left, closes the gap.
+    # In a block drawn in part, each pass takes documents in random order while they fit; a long
+    # one that doesn't is left out of the next. The nearest in size to what is left closes the gap.
     partly = F.col("room").between(1e-9, F.col("words") - 1e-9)
     placed = named.join(blocks.select("place", "block", "room", "words", "drawn", "dealt"), ["place", "block"])
     block = Window.partitionBy("place", "block")
-    nearest = block.orderBy(F.when(~F.col("fits"), F.abs(F.col("size") - F.col("gap"))).asc_nulls_last(), "order", "id")
-    cut = (placed.where(partly)
-           .withColumn("upto", F.sum("size").over(block.orderBy("order", "id")))
-           .withColumn("fits", F.col("upto") <= F.col("room"))
-           .withColumn("gap", F.col("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(block), F.lit(0)))
-           .withColumn("closes", ~F.col("fits") & (F.row_number().over(nearest) == 1) & (F.col("size") < 2 * F.col("gap")))
-           .withColumn("times", F.col("copies") + (F.col("fits") | F.col("closes")).cast("int"))
-           .drop("upto", "fits", "gap", "closes"))
+    cut = placed.where(partly).withColumn("gap", F.col("room")).withColumn("got", F.lit(False))
+    for _ in range(PASSES):
+        open_ = ~F.col("got") & (F.col("size") <= F.col("gap"))
+        cut = (cut.withColumn("upto", F.sum(F.when(open_, F.col("size"))).over(block.orderBy("order", "id")))
+               .withColumn("fits", open_ & (F.col("upto") <= F.col("gap")))
+               .withColumn("got", F.col("got") | F.col("fits"))
+               .withColumn("gap", F.col("gap") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(block), F.lit(0))))
+    nearest = block.orderBy(F.when(~F.col("got"), F.abs(F.col("size") - F.col("gap"))).asc_nulls_last(), "order", "id")
+    cut = (cut.withColumn("closes", ~F.col("got") & (F.row_number().over(nearest) == 1) & (F.col("size") < 2 * F.col("gap")))
+           .withColumn("times", F.col("copies") + (F.col("got") | F.col("closes")).cast("int"))
+           .drop("upto", "fits", "gap", "got", "closes"))
     whole = placed.where(~partly).withColumn("times", F.col("drawn"))
     return cut.unionByName(whole).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
