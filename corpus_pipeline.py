@@ -3,6 +3,11 @@
 Each stage is a function of ``(spark, docs, data_dir)``.  Its result is written
 to the cluster's shared store and read again as the next stage's ``docs``.  All
 but the last return the columns of ``documents``.
+
+Defined results: rows with null or repeated ids are judged, kept and drawn one
+by one; a null text counts as empty; an empty table passes through all stages;
+other columns are carried along, but none may be named ``_key``, ``_draw`` or
+``_shard``.
 """
 
 from __future__ import annotations
@@ -16,31 +21,47 @@ from tripspark.llm.jobs import quality_labels, tokenizer_file
 from tripspark.llm.tables import read_table, written
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't among ``ids``, in their own columns."""
-    return by_ids(docs, ids.select("doc_id").distinct(), "left_anti", "doc_id").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_key`` that no two rows share: the ``doc_id``, or
+    where one is null or repeated, a stored number for every row."""
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id is null or rows > 1")
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    return written(docs.withColumn("_key", F.monotonically_increasing_id()), "pipeline-keyed")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``_key`` isn't among ``dropped``, without that column."""
+    return by_ids(docs, dropped.select("_key"), "left_anti", "_key").drop("_key")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the co-trained classifier takes for good ones."""
-    return _without(docs, quality_classifier.classify(docs, quality_labels(spark, data_dir)).where("not kept"))
+    """Documents that the co-trained classifier takes for good ones.  A label
+    counts for every row with its ``doc_id``."""
+    keyed = _keyed(docs)
+    labels = quality_labels(spark, data_dir).withColumnRenamed("id", "doc_id")
+    labels = by_ids(keyed.select("doc_id", F.col("_key").alias("id")), labels, "inner", "doc_id").select("id", "good")
+    return _without(keyed, quality_classifier.classify(keyed, labels, "_key").where("not kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    keyed = _keyed(docs)
+    return _without(keyed, exact_dedup.exact_duplicates(keyed, "_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("component_id <> doc_id"))
+    """One document of each group of near duplicates, that with the smallest key."""
+    keyed = _keyed(docs)
+    return _without(keyed, jaccard_join.near_duplicates(keyed, "_key").where("component_id <> _key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, by shard, shuffled within each."""
-    drawn = mixing.mix(docs).where("size(shards) > 0").select("doc_id", F.posexplode("shards").alias("_draw", "_shard"))
-    return (by_ids(docs, drawn, "inner", "doc_id").repartition("_shard")
-            .sortWithinPartitions("_shard", F.xxhash64("doc_id", "_draw")).select(docs.columns))
+    keyed = _keyed(docs)
+    drawn = mixing.mix(keyed, "_key").where("size(shards) > 0").select("_key", F.posexplode("shards").alias("_draw", "_shard"))
+    return (by_ids(keyed, drawn, "inner", "_key").repartition("_shard")
+            .sortWithinPartitions("_shard", F.xxhash64("_key", "_draw")).select(docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
