@@ -34,6 +34,12 @@ def week_start(ts) -> Column:
     return F.trunc(F.to_date(_col(ts)), "week").cast("timestamp_ntz")
 
 
+def micros(ts) -> Column:
+    """Microseconds between 1970-01-01 00:00 and ``ts``, by date and clock."""
+    seconds = F.unix_date(F.to_date(_col(ts))) * F.lit(86_400).cast("long") + F.hour(_col(ts)) * 3600 + F.minute(_col(ts)) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), _col(ts)) * 1_000_000).cast("long")
+
+
 def iso_text(c) -> Column:
     """ISO text ``yyyy-MM-ddTHH:mm:ss``; a date becomes its midnight."""
     return F.date_format(_col(c).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")
