@@ -121,6 +121,16 @@ def test_directory_splits_until_buckets_fit(spark):
     assert min(depths) >= 5 and max(depths) <= 7
 
 
+def test_index_keeps_each_text_once_in_the_bucket_of_its_key(spark):
+    texts = spark.range(3_000).selectExpr("id", "concat('text ', if(id % 3 = 0, 0, id)) as text")
+    slots, index = exact_dedup.build_index(texts, capacity=100)
+    rows = index.collect()
+    assert len(rows) == 2_001 and max(Counter((r.depth, r.bucket) for r in rows).values()) <= 100
+    assert all((r.key % 2**64) >> (64 - r.depth) == r.bucket for r in rows)
+    assert [(r.keep_id, r.group_size) for r in rows if r.group_size > 1] == [(2_997, 1_000)]
+    assert slots.select("depth", "bucket").distinct().count() == len({(r.depth, r.bucket) for r in rows})
+
+
 def shingles(text):
     words = re.findall(WORD, lower(text))
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()

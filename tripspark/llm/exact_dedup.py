@@ -1,13 +1,16 @@
 """Exact duplicates: an extendible-hash index of text contents.
 
-Texts count as equal when they are the same after lower-casing A-Z.  Every
-text gets a 64-bit key and a SHA-256 digest; rows of equal key and digest are
-summed up before they move, so a text copied millions of times is one index
-entry.  The index lies in shared files by bucket.  The directory is the
-leading bits of the key; a bucket of more than ``CAPACITY`` entries splits at
-the next bit, doubling the directory, until each fits.  A bucket is a range of
-keys that one task owns.  Entries of several rows are confirmed on the texts
-themselves: within a key, rows are chained by their bytes.
+Texts count as equal when they are the same after lower-casing A-Z.  Equal
+texts, compared byte by byte, become one entry in each task before they move,
+so a text copied millions of times is one entry: a 64-bit key, the text's
+SHA-256 digest, the row that stays and the number of copies.
+
+The entries lie in shared files by bucket.  The directory is the leading bits
+of the key; a bucket of more than ``CAPACITY`` entries splits at the next bit,
+doubling the directory, until each fits.  A bucket is a range of keys that one
+task owns and writes in key order, so different texts that share a key are
+chained side by side.  Every document then looks itself up: the directory
+names its bucket, the key finds the chain, and the digest the entry in it.
 
 Everything runs in DataFrame functions.
 
@@ -26,9 +29,12 @@ from pyspark.sql import functions as F
 from tripspark.llm.tables import written
 
 #: Index entries in a bucket before it splits.
-CAPACITY = 1_000_000
+CAPACITY = 10_000
 #: Most leading key bits in the directory: 65,536 slots, under 1 MB.
 DIRECTORY_BITS = 16
+#: An entry that holds more than this part of all rows is copied to every
+#: task that looks it up.  There are fewer than 10,000 such entries.
+CROWDED = 1e-4
 
 
 def lower_ascii(text: Column) -> Column:
@@ -55,26 +61,37 @@ def directory(index: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             .select("slot", "b.depth", "b.bucket"))
 
 
+def placed(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """``rows`` with the ``depth`` and ``bucket`` that the directory gives their ``key``."""
+    return rows.withColumn("slot", _slot("key")).join(F.broadcast(slots), "slot").drop("slot")
+
+
+def build_index(texts: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, DataFrame]:
+    """The directory and the stored index of ``texts`` (``id, text``): per
+    distinct text its ``depth, bucket, key, sha, keep_id, group_size``."""
+    contents = texts.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    contents = written(contents.select(*_address(), "keep_id", "group_size"), "dedup-contents")
+    slots = written(directory(contents, capacity), "dedup-directory")
+    owned = placed(contents, slots).repartition("depth", "bucket").sortWithinPartitions("depth", "bucket", "key")
+    return slots, written(owned, "dedup-index")
+
+
+def _address() -> list[Column]:
+    return [F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("sha")]
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``keep_id`` (the row that stays),
     ``group_size``, ``kept`` and ``text_sha256`` (of the lower-cased text)."""
-    texts = (docs.select(F.col(id_col).alias("id"), lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-             .withColumn("key", F.xxhash64("text")))
-    entries = written(texts.select("id", "key", F.sha2("text", 256).alias("sha")), "dedup-entries")
-
-    contents = entries.groupBy("key", "sha").agg(F.count("*").alias("members"))
-    index = (contents.join(F.broadcast(directory(contents)), _slot("key") == F.col("slot"))
-             .select("depth", "bucket", "key", "sha", "members").repartition("depth", "bucket"))
-    index = written(index, "dedup-index")
-    shared = index.groupBy("key").agg(F.sum("members").alias("rows")).where("rows > 1").select("key")
-
-    # Chains: the texts of shared keys, byte by byte.
-    candidates = written(texts.join(shared, "key", "left_semi"), "dedup-candidates")
-    chains = candidates.groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    copies = (candidates.join(chains, ["key", "text"])
-              .select("id", "keep_id", "group_size", F.sha2("text", 256).alias("sha")))
-    alone = (entries.join(shared, "key", "left_anti")
-             .select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha"))
-    return copies.union(alone).select(
+    texts = docs.select(F.col(id_col).alias("id"), lower_ascii(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    slots, index = build_index(texts)
+
+    sought = written(placed(texts.select("id", *_address()), slots), "dedup-sought")
+    place = ["depth", "bucket", "key", "sha"]
+    crowded = F.col("group_size") > CROWDED * sought.count()
+    many = F.broadcast(index.where(crowded & (F.col("group_size") > 1)))
+    found = (sought.join(many, place)
+             .union(sought.join(many, place, "left_anti").join(index, place)))
+    return found.select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("sha").alias("text_sha256"))
