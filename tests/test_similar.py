@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_rows_equal, duck_rows, sf_dir
+from tripspark import schema
 from tripspark.functions.geo import with_geodesic_distance
 from tripspark.plans import similar as S
 
@@ -86,3 +89,19 @@ def test_distance_histogram_sums_to_pairs(spark):
         key = (min(int(p.origin_distance_m // 100), 9) * 100, min(int(p.destination_distance_m // 100), 9) * 100)
         expected[key] = expected.get(key, 0) + 1
     assert {(r.origin_bin_m, r.destination_bin_m): r.pairs for r in hist} == expected
+
+
+def test_bound_leaves_out_only_groups_below_the_largest(spark):
+    """Invented trips: busy routes side by side, near but different, among many single trips."""
+    at = dt.datetime(2024, 5, 6, 7)
+    routes = [(9.0, 45.0, 30), (9.001, 45.0, 4), (9.3, 45.3, 12), (9.301, 45.3, 11), (9.6, 45.6, 5)]
+    routes += [(10 + k / 10, 46.0, 1) for k in range(200)] + [(10 + k / 10, 46.001, 2) for k in range(0, 200, 7)]
+    ends = [(x, y) for x, y, copies in routes for _ in range(copies)]
+    rows = [(i, "ab"[i % 2], x, y, x + 1, y, at, "d", at) for i, (x, y) in enumerate(ends)]
+    trips = spark.createDataFrame(rows, schema.TRIPS)
+    for same_hour in (False, True):
+        every = sorted(S.similar_pair_groups(trips, same_hour=same_hour).collect(), key=lambda r: (-r.trip_count, r))
+        for largest in (1, 6, 10, 5_000):
+            found = S.similar_pair_groups(trips, same_hour=same_hour, largest=largest).collect()
+            assert sorted(found, key=lambda r: (-r.trip_count, r))[:largest] == every[:largest]
+            assert len(found) < len(every) or largest > 1
