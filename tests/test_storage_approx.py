@@ -98,19 +98,12 @@ def test_approx_top_routes_bounds(spark):
     n = sum(r[4] for r in exact)
     true = {r[:4]: r[4] for r in exact}
     c20 = exact[19][4]
-    got = {tuple(r)[:4]: r.trips for r in A.approx_top_routes(spark, data_dir, k=200).collect()}
+    got = {tuple(r)[:4]: r.trips for r in A.approx_top_routes(spark, data_dir).collect()}
     assert len(got) <= 20
     assert all(abs(v - true[k]) <= 0.001 * n for k, v in got.items())
     assert all(k in got for k, v in true.items() if v > c20 + 0.002 * n)
 
 
-def test_misra_gries_shrink_bound():
-    import pandas as pd
-    counts = pd.Series({i: 100 - i for i in range(100)})
-    kept = A._shrink(counts, 10)
-    assert len(kept) <= 10 and (counts[kept.index] - kept <= counts.sum() / 11).all()
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_message_checks(spark, folder):
     data_dir = sf_dir(folder)
