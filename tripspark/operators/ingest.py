@@ -66,6 +66,16 @@ END_MARKER = "end of message"
 MESSAGE_STRINGS = "region string, origin_coord string, destination_coord string, datetime string, datasource string"
 
 
+def with_objects(rows: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_v``, the message text of column ``body`` as a variant: null unless it is one JSON object."""
+    # The parser ignores text after the first value.  Inside an array, followed
+    # by a marker, a body is the only value exactly if the marker comes second and last.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]')))
+    alone = F.try_variant_get("_l", "$[1]", "string") == END_MARKER
+    alone = alone & F.try_variant_get("_l", "$[2]", "variant").isNull() & F.col(body).rlike(r"^\s*\{")
+    return rows.select("*", listed.alias("_l")).select(*rows.columns, F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
+
+
 def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
     """Add ``reason`` and the parsed trip fields to rows holding a message
     text in column ``body``.
@@ -76,16 +86,9 @@ def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
     string values are read in one ``from_json`` pass.  Everything stays in
     generated code."""
     keep = rows.columns
-    # The parser ignores text after the first value.  Inside an array, followed
-    # by a marker, a body is the only value exactly if the marker comes second and last.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARKER}"]')))
-    v = rows.select("*", listed.alias("_l"), F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
-    alone = F.try_variant_get("_l", "$[1]", "string") == END_MARKER
-    alone = alone & F.try_variant_get("_l", "$[2]", "variant").isNull()
-    v = v.select("*", F.when(alone, F.try_variant_get("_l", "$[0]", "variant")).alias("_v"))
+    v = with_objects(rows, body).select("*", F.from_json(F.col(body), MESSAGE_STRINGS).alias("_s"))
     v = v.select("*", *[F.try_variant_get("_v", f"$.{k}", "variant").alias(f"_k_{k}") for k in REQUIRED_KEYS])
     kind = {k: F.schema_of_variant(F.col(f"_k_{k}")) for k in REQUIRED_KEYS}
-    is_object = F.col("_v").isNotNull() & F.col(body).rlike(r"^\s*\{")
     missing = F.lit(False)
     for k in REQUIRED_KEYS:
         missing = missing | F.col(f"_k_{k}").isNull()
@@ -101,7 +104,7 @@ def checked_messages(rows: DataFrame, body: str = "body") -> DataFrame:
         parsed[f"{prefix}_lon"], parsed[f"{prefix}_lat"] = lon, lat
     ts, time_ok = parse_time(F.when(kind["datetime"] == "STRING", F.col("_s.datetime")))
     time_ok = (kind["datetime"] == "VOID") | F.coalesce(time_ok, F.lit(False))
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_json")
+    reason = (F.when(F.col("_v").isNull(), "not_json")
               .when(missing, "missing_key")
               .when(~labels_ok, "bad_label")
               .when(~points_ok, "bad_point")
