@@ -2,16 +2,14 @@
 
 Both request logs grow with the data, so neither side is broadcast.
 
-Trips are first counted per week and pair of grid cells, one for each end, so
-the bulk of the work grows with the cells in use, not with the trips.  Each
-distinct box is assigned one grid level, the finest at which it spans at most
-three wide cells per axis, and is exploded to the (at most sixteen) wide cells
-it touches; levels grow by a factor of four.  An equi-join on (level, cell)
-brings every count together with every box that might hold one of its ends,
-exactly once.  The counts are kept for cells an eighth as wide.  If one end's
-narrow cell lies inside the box, all its trips count; if neither touches it,
-none does.  Only where an edge of the box cuts a cell are single trips tested.
-Identical boxes are answered once and fanned back out to their requests.
+Each distinct box is assigned one grid level, the finest at which it spans at
+most three wide cells per axis, and is exploded to the (at most sixteen) wide
+cells it touches; levels grow by a factor of four.  Trips go to the wide cells
+of both their ends at every level in use.  Trips and boxes that share a cell
+meet in one task, which counts the trips per week and pair of narrow cells
+before it compares them with the boxes (``operators.box_counts``).  A crowded
+cell is dealt to several tasks.  Identical boxes are answered once and fanned
+back out to their requests.
 
 Region lists are answered from per-(region, week) counts, so trips are
 aggregated before they meet the requests.
@@ -19,13 +17,13 @@ aggregated before they meet the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripspark.functions.geo import in_geodesic_box
 from tripspark.operators.box import box_status, ordered_bounds
+from tripspark.operators.box_counts import BOUNDS, weekly_counts
 from tripspark.operators.weekly import with_week
-from tripspark.session import ensure_checkpoint_dir
 from tripspark.sources import read_box_requests, read_region_requests, read_trips
 
 # Grid levels for the box join: level l has cells of BASE_CELL_DEG * RATIO**l
@@ -37,8 +35,10 @@ LEVELS = 7
 SPAN_CELLS = 3
 # Trips are counted in cells that cut a wide one's sides into this many parts.
 PARTS = 8
-# The cell of a missing trip end; it lies outside every box.
-NOWHERE = -(1 << 40)
+# Trips that one task compares with the boxes of a cell, about.
+PLACE_ROWS = 500_000
+ENDS = ["origin_lon", "origin_lat", "destination_lon", "destination_lat"]
+COUNTS = "min_lon double, min_lat double, max_lon double, max_lat double, week_start timestamp_ntz, trips bigint"
 
 
 def validate_box_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,72 +89,48 @@ def _box_cells(boxes: DataFrame) -> DataFrame:
     return cells.select("*", F.explode(F.sequence("y_lo", "y_hi")).alias("cy")).drop("_lat_lo", "_lat_hi")
 
 
-ROUTE = ["level", "ox", "oy", "dx", "dy"]
+CELL = ["level", "cx", "cy"]
 
 
-def _narrow_side() -> Column:
-    return F.lit(BASE_CELL_DEG / PARTS) * F.pow(F.lit(float(RATIO)), F.col("level"))
-
-
-def _routes(trips: DataFrame, levels: list[int]) -> DataFrame:
-    """One row per trip and grid level, with the narrow cells of both ends."""
+def _trips_by_cell(trips: DataFrame, levels: list[int]) -> DataFrame:
+    """One row per trip, grid level and wide cell that holds an end of it;
+    ``by_origin`` if that is the origin's.  ``route`` is a hash of both ends'
+    narrow cells and the week."""
+    side = F.lit(BASE_CELL_DEG) * F.pow(F.lit(float(RATIO)), F.col("level"))
     trips = trips.select("*", F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("level"))
-    known = {end: F.col(f"{end}_lon").isNotNull() & F.col(f"{end}_lat").isNotNull() for end in ("origin", "destination")}
-    cell = lambda end, axis: F.when(known[end], F.floor(F.col(f"{end}_{axis}") / _narrow_side())).otherwise(F.lit(NOWHERE))
-    return trips.select("*", cell("origin", "lon").alias("ox"), cell("origin", "lat").alias("oy"),
-                        cell("destination", "lon").alias("dx"), cell("destination", "lat").alias("dy"))
-
-
-def _cell_edges(x: str, y: str) -> Column:
-    """A narrow cell's edges: two longitudes, and the tangents of two latitudes."""
-    tangent = lambda lat: F.tan(F.radians(F.greatest(F.lit(-90.0), F.least(F.lit(90.0), lat))))
-    side = _narrow_side()
-    return F.struct((F.col(x) * side).alias("west"), ((F.col(x) + 1) * side).alias("east"),
-                    tangent(F.col(y) * side).alias("low"), tangent((F.col(y) + 1) * side).alias("high"))
-
-
-def _with_place(pairs: DataFrame, cell: str) -> DataFrame:
-    """``pairs`` of a cell and a great-circle box plus ``<cell>_in``: 2 if the
-    cell lies inside the box as a whole, 1 if it may touch it, else 0.  The box's
-    edges have their extreme latitudes where the cell is nearest to and farthest
-    from the box's middle longitude.  Cells within a rounding error of an edge
-    count as cut by it.  Each step's columns are used by the next, which keeps
-    the generated code small."""
-    near = 1e-9
-    west, east, low, high = (F.col(f"{cell}.{c}") for c in ("west", "east", "low", "high"))
-    k = lambda lon: F.cos(F.radians(lon - F.col("mid"))) / F.col("cos_half")
-    kept = pairs.columns
-    pairs = pairs.select("*", F.greatest(west, F.col("min_lon")).alias("_w"), F.least(east, F.col("max_lon")).alias("_e"))
-    pairs = pairs.select("*", k(F.greatest("_w", F.least("_e", "mid"))).alias("_most"), F.least(k(F.col("_w")), k(F.col("_e"))).alias("_least"))
-    pairs = pairs.select("*", (F.col("_most") * F.col("bottom")).alias("_b1"), (F.col("_least") * F.col("bottom")).alias("_b2"),
-                         (F.col("_most") * F.col("top")).alias("_t1"), (F.col("_least") * F.col("top")).alias("_t2"))
-    inside = ((west >= F.col("min_lon") + near) & (east <= F.col("max_lon") - near)
-              & (low >= F.greatest("_b1", "_b2") + near) & (high <= F.least("_t1", "_t2") - near))
-    touches = ((east >= F.col("min_lon") - near) & (west <= F.col("max_lon") + near)
-               & (high >= F.least("_b1", "_b2") - near) & (low <= F.greatest("_t1", "_t2") + near))
-    return pairs.select(*kept, F.when(inside, 2).when(touches, 1).otherwise(0).alias(f"{cell}_in"))
-
-
-def _routes_by_box(counts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Routes of cells joined with every box that an end may lie in, once each:
-    ``inside`` if an end's cell is in the box as a whole."""
-    ends = counts.select("*", _cell_edges("ox", "oy").alias("o"), _cell_edges("dx", "dy").alias("d"))
-    ends = ends.select("*", F.explode(F.array(
-        F.struct(F.lit(True).alias("origin"), F.col("ox").alias("x"), F.col("oy").alias("y")),
-        F.struct(F.lit(False).alias("origin"), F.col("dx").alias("x"), F.col("dy").alias("y")))).alias("end"))
-    wide = lambda c: F.floor(F.col(c) / PARTS)
-    ends = ends.where(F.col("end.x") != NOWHERE).select("*", wide("end.x").alias("cx"), wide("end.y").alias("cy"))
-    half = (F.col("max_lon") - F.col("min_lon")) / 2
-    boxes = cells.select("*", ((F.col("min_lon") + F.col("max_lon")) / 2).alias("mid"), F.cos(F.radians(half)).alias("cos_half"),
-                         F.tan(F.radians("min_lat")).alias("bottom"), F.tan(F.radians("max_lat")).alias("top"))
-    # A box that holds both ends' wide cells is met by way of the origin.
-    met = wide("ox").between(F.col("x_lo"), F.col("x_hi")) & wide("oy").between(F.col("y_lo"), F.col("y_hi"))
-    pairs = ends.join(boxes, ["level", "cx", "cy"]).where(F.col("end.origin") | ~met)
-    return (_with_place(_with_place(pairs, "o"), "d").withColumn("place", F.greatest("o_in", "d_in")).where("place > 0")
-            .select(*ROUTE, "weeks", *BOUNDS, (F.col("place") == 2).alias("inside")))
-
-
-BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
+    cell = lambda end, axis: F.floor(F.when(F.col(f"{end}_lon").isNotNull() & F.col(f"{end}_lat").isNotNull(), F.col(f"{end}_{axis}")) / side)
+    narrow = [F.floor(F.col(c) / (side / PARTS)) for c in ENDS]
+    placed = trips.select("*", F.xxhash64("week_start", *narrow).alias("route"), cell("origin", "lon").alias("ox"), cell("origin", "lat").alias("oy"),
+                          cell("destination", "lon").alias("dx"), cell("destination", "lat").alias("dy"))
+    apart = ~(F.col("ox").eqNullSafe(F.col("dx")) & F.col("oy").eqNullSafe(F.col("dy")))
+    here = lambda origin, destination: F.when(F.col("by_origin"), F.col(origin)).otherwise(F.col(destination))
+    return (placed.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("by_origin")).where(F.col("by_origin") | apart)
+            .select("level", here("ox", "dx").alias("cx"), here("oy", "dy").alias("cy"), "by_origin", "week_start", *ENDS, "route")
+            .where("cx is not null"))
+
+
+def _count_place(trips: pa.Table, boxes: pa.Table) -> pa.Table:
+    level = boxes.column("level")[0].as_py() if boxes.num_rows else 0
+    return weekly_counts(trips, boxes, BASE_CELL_DEG * RATIO ** level / PARTS, PARTS)
+
+
+def weekly_trips_by_box(trips: DataFrame, boxes: DataFrame, place_rows: int = PLACE_ROWS) -> DataFrame:
+    """``min_lon .. max_lat, week_start, trips`` for each of the distinct ``boxes``
+    and each week with trips that start or end in it.  Trips have a ``week_start``."""
+    cells = _box_cells(boxes)
+    # The grid levels in use: at most LEVELS values, so collecting them is bounded.
+    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
+    if not levels:
+        return trips.sparkSession.createDataFrame([], COUNTS)
+    rows = _trips_by_cell(trips.select("week_start", *ENDS), levels)
+    # Cells with many trips are dealt to several tasks; there is at most one such cell per place_rows trips.
+    crowded = F.broadcast(rows.groupBy(*CELL).agg(F.ceil(F.count(F.lit(1)) / place_rows).alias("slices")).where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1))
+    rows = rows.join(crowded, CELL, "left").withColumn("slice", F.pmod("route", slices)).drop("route", "slices")
+    cells = (cells.join(crowded, CELL, "left")
+             .select(*CELL, *BOUNDS, "x_lo", "x_hi", "y_lo", "y_hi", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")))
+    counts = rows.groupBy(*CELL, "slice").cogroup(cells.groupBy(*CELL, "slice")).applyInArrow(_count_place, COUNTS)
+    return counts.groupBy(*BOUNDS, "week_start").agg(F.sum("trips").alias("trips"))
 
 
 def answer_box_requests(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -162,28 +138,10 @@ def answer_box_requests(spark: SparkSession, data_dir: str, limit: int = 100) ->
     request; the ``limit`` newest weeks per request."""
     checked = validate_box_requests(spark, data_dir)
     good = checked.where(F.col("status").isin("ok", "swapped"))
-    cells = _box_cells(good.select(*BOUNDS).distinct())
-    # The grid levels in use: at most LEVELS values, so collecting them is bounded.
-    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
-    if not levels:
-        return spark.createDataFrame([], "request_id bigint, week_start timestamp_ntz, trips bigint")
-    trips = with_week(read_trips(spark, data_dir)).select(
-        "week_start", "origin_lon", "origin_lat", "destination_lon", "destination_lat")
-    ensure_checkpoint_dir(spark)
-    routes = _routes(trips, levels)
-    weekly = routes.groupBy(*ROUTE, "week_start").agg(F.count(F.lit(1)).alias("trips"))
-    # A route has at most one count per calendar week, so its list stays short.
-    counts = weekly.groupBy(*ROUTE).agg(F.collect_list(F.struct("week_start", "trips")).alias("weeks"))
-    met = _routes_by_box(counts, cells).checkpoint()
-    whole = met.where("inside").select(*BOUNDS, F.explode("weeks").alias("week")).select(*BOUNDS, "week.*")
-    within = [F.coalesce(in_geodesic_box(f"{end}_lon", f"{end}_lat", *BOUNDS), F.lit(False)) for end in ("origin", "destination")]
-    single = (met.where("not inside").select(*ROUTE, *BOUNDS).join(routes, ROUTE).where(within[0] | within[1])
-              .select(*BOUNDS, "week_start", F.lit(1).cast("long").alias("trips")))
-    per_box = whole.union(single).groupBy(*BOUNDS, "week_start").agg(F.sum("trips").alias("trips"))
-    answered = good.join(per_box, BOUNDS)
-    newest = Window.partitionBy("request_id").orderBy(F.col("week_start").desc())
-    return (answered.withColumn("_rn", F.row_number().over(newest))
-            .where(F.col("_rn") <= limit).select("request_id", "week_start", "trips"))
+    per_box = weekly_trips_by_box(with_week(read_trips(spark, data_dir)), good.select(*BOUNDS).distinct())
+    newest = Window.partitionBy(*BOUNDS).orderBy(F.col("week_start").desc())
+    per_box = per_box.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= limit)
+    return good.join(per_box, BOUNDS).select("request_id", "week_start", "trips")
 
 
 def _box_sql_cols(lon: str, lat: str) -> str:
