@@ -87,6 +87,8 @@ def shard_quotas(quotas: DataFrame, levels: int) -> DataFrame:
                                                                  (a["blocks"] - b["blocks"]).alias("blocks")))
         tree = (halves.select("node", F.posexplode(F.array(F.col("left"), right)).alias("side", "held"))
                 .select((F.col("node") * 2 + F.col("side")).alias("node"), "held"))
+        # Each level is a job of its own, so that plans don't grow with the number of levels.
+        tree = written(tree, "mix-quotas")
     before = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return (tree.select(F.col("node").alias("shard"), F.inline("held"))
             .select("shard", "place", F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("first"),
